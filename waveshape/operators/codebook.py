@@ -17,7 +17,7 @@ instead.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -43,11 +43,18 @@ def codebook_from_library(library: DataFrame, name: str = DEFAULT_CODEBOOK) -> D
     return library.filter(F.col("codebook") == name).select("cluster", "center", "width")
 
 
-@dataclass(frozen=True)
+@dataclass
 class CodebookMatrix:
     clusters: np.ndarray  # int32, ascending
     centers: np.ndarray  # float64, k x width, rows in cluster order
     width: int
+    _udf: object = field(default=None, repr=False, compare=False)
+
+    def nearest_udf(self, spark: SparkSession):
+        """The scoring UDF; the matrix is broadcast once per codebook."""
+        if self._udf is None:
+            self._udf = _nearest_udf(spark, self)
+        return self._udf
 
     @property
     def k(self) -> int:
@@ -136,7 +143,7 @@ def assign_nearest(df: DataFrame, codebook: DataFrame | CodebookMatrix, unit_col
     """
     spark = df.sparkSession
     matrix = codebook if isinstance(codebook, CodebookMatrix) else collect_codebook(codebook, width)
-    udf = _nearest_udf(spark, matrix)
+    udf = matrix.nearest_udf(spark)
     return (
         df.withColumn("__nn", udf(F.col(unit_col)))
         .withColumn("cluster", F.col("__nn.cluster"))

@@ -49,7 +49,12 @@ def frame_status_counts(lines: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def frame_rejects(lines: DataFrame, width: int = WIDTH) -> DataFrame:
-    return parse.rejected(parsed_lines(lines, width)).select(
+    return rejects_from(parsed_lines(lines, width))
+
+
+def rejects_from(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows of parsed lines: status, first bad field and the raw text."""
+    return parse.rejected(parsed).select(
         "file_name",
         "line_no",
         "status",
@@ -77,7 +82,11 @@ def frame_unit(lines: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def accepted_frames(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     """The accepted-frame table: samples zero-padded to the width and their count."""
-    return accepted_shapes(lines, width).select(
+    return accepted_frames_from(parsed_lines(lines, width), width)
+
+
+def accepted_frames_from(parsed: DataFrame, width: int = WIDTH) -> DataFrame:
+    return with_shape(parse.accepted(parsed), "samples", width).select(
         "file_name",
         "line_no",
         "status",
@@ -86,9 +95,11 @@ def accepted_frames(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     )
 
 
-def quarantine(lines: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Rejected lines with their status, first bad field and raw text."""
-    return frame_rejects(lines, width)
+def training_units(lines: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Unit shapes of ok and short lines: the training set of a codebook (copies included)."""
+    return accepted_shapes(lines, width).filter(F.col("status").isin("ok", "short")).select(
+        "file_name", "line_no", "unit"
+    )
 
 
 def distinct_frames(lines: DataFrame, width: int = WIDTH) -> DataFrame:

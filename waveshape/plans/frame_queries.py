@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveshape import DEFAULT_CODEBOOK, WIDTH
-from waveshape.functions import shape
+from waveshape.functions import parse, shape
 from waveshape.operators import codebook as cb
 from waveshape.operators import frames
 from waveshape.sources.tables import read_table
@@ -111,7 +111,14 @@ def result_json(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODEBO
 
 def reconstruct_lines(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODEBOOK) -> DataFrame:
     """Result rows of the frame-file reconstruction job, read from the tables."""
-    return scored_lines(spark, folder, codebook).select(
+    book = cb.codebook_from_library(_library(spark, folder), codebook)
+    return reconstruct_rows(frames.parsed_lines(_lines(spark, folder)), book)
+
+
+def reconstruct_rows(parsed: DataFrame, codebook: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Cluster and the first halves of raw and redrawn frame of every accepted parsed line."""
+    shapes = frames.with_shape(parse.accepted(parsed), "samples", width)
+    return cb.score_frames(shapes, codebook, width).select(
         "file_name",
         "line_no",
         "status",
