@@ -21,13 +21,18 @@ from waveshape.sources.tables import read_table, stream_table
 from waveshape.streaming import runner, sample_jobs, topic_jobs
 
 
+# Files of a derived file topic; an explicit count keeps adaptive execution
+# from merging them, so a stream reading one file per trigger sees several batches.
+FILE_TOPIC_FILES = 16
+
+
 def file_topic_from_dump(spark: SparkSession, folder: str, segments_per_partition: int = 1) -> topics.Topic:
     """Lay the ``topic_records`` dump out as a file topic: files per (topic, partition), in offset order."""
     path = fresh_dir(spark, "file-topic")
     dump = read_table(spark, folder, "topic_records")
     spread = F.pmod(F.xxhash64("offset"), F.lit(segments_per_partition)) if segments_per_partition > 1 else F.lit(0)
     (dump.withColumn("__segment", spread)
-     .repartition("topic", "partition", "__segment")
+     .repartition(FILE_TOPIC_FILES, "topic", "partition", "__segment")
      .sortWithinPartitions("topic", "partition", "offset")
      .drop("__segment")
      .write.parquet(path))
@@ -38,7 +43,7 @@ def topic_subscribe(spark: SparkSession, folder: str, topic_names: str = rec.DEF
     """Distinct records of the named topics, as a stream from the earliest offsets delivers them."""
     source = file_topic_from_dump(spark, folder)
     out, ckpt = fresh_dir(spark, "subscribed"), fresh_dir(spark, "ckpt")
-    stream = topic_jobs.subscribe(topics.read_stream(spark, source, topic_names), topic_names)
+    stream = topic_jobs.subscribe(topics.read_stream(spark, source, topic_names), topic_names, source.transport)
     writer = stream.select("topic", "partition", "offset", "key", "value", "timestamp") \
         .writeStream.format("parquet").option("path", out)
     runner.run_to_end(writer, ckpt)
@@ -51,7 +56,7 @@ def topic_stream_sink(spark: SparkSession, folder: str, topic_names: str = rec.D
     out, ckpt = fresh_dir(spark, "forwarded"), fresh_dir(spark, "ckpt")
     for _ in range(2):
         stream = topic_jobs.subscribe(topics.read_stream(spark, source, topic_names, max_files_per_trigger=1),
-                                      topic_names)
+                                      topic_names, source.transport)
         q = topic_jobs.forward(stream, out, ckpt, runner.AVAILABLE_NOW)
         q.awaitTermination()
     return spark.read.parquet(out)
@@ -72,7 +77,7 @@ def topic_total_count(spark: SparkSession, folder: str, topic_names: str = rec.D
     source = file_topic_from_dump(spark, folder, segments_per_partition=2)
     out, ckpt = fresh_dir(spark, "totals"), fresh_dir(spark, "ckpt")
     stream = topic_jobs.subscribe(topics.read_stream(spark, source, topic_names, max_files_per_trigger=1),
-                                  topic_names)
+                                  topic_names, source.transport)
     q = topic_jobs.running_totals(stream, out, ckpt, runner.AVAILABLE_NOW)
     q.awaitTermination()
     return topic_jobs.latest_batch(spark, out)
@@ -86,7 +91,7 @@ def reconstruct_topic_stream(spark: SparkSession, folder: str, codebook: str = D
     out, rejects, ckpt = fresh_dir(spark, "results"), fresh_dir(spark, "rejects"), fresh_dir(spark, "ckpt")
     for _ in range(2):
         stream = topic_jobs.subscribe(topics.read_stream(spark, source, topic_names, max_files_per_trigger=1),
-                                      topic_names)
+                                      topic_names, source.transport)
         q = topic_jobs.reconstruct(stream, book, out, rejects, ckpt, trigger=runner.AVAILABLE_NOW)
         q.awaitTermination()
     return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value")

@@ -27,19 +27,20 @@ from waveshape.operators.frames import with_shape
 from waveshape.sources import topics
 from waveshape.streaming import runner
 
-# Exact copies of a record carry the same timestamp; copies further apart
-# than this in record time are no longer recognised.
-DEDUP_HORIZON = "24 hours"
-
-
 def subscribe(stream: DataFrame, topic_names: str | list[str] = rec.DEFAULT_TOPICS,
-              horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Distinct records of the named topics; de-duplication state expires after ``horizon``."""
-    return (
-        rec.subscribed(stream, topic_names)
-        .withWatermark("timestamp", horizon)
-        .dropDuplicates([*rec.IDENTITY, "timestamp"])
-    )
+              transport: str = "kafka") -> DataFrame:
+    """Distinct records of the named topics.
+
+    A Kafka source delivers each offset once (replays after a failure are
+    undone by the checkpoint), so nothing is de-duplicated.  A file topic
+    may hold overlapping dumps, so its records are de-duplicated on their
+    identity.  That state holds one key per record; a watermark cannot bound
+    it because a file topic is read file by file, not in record-time order.
+    """
+    rows = rec.subscribed(stream, topic_names)
+    if transport == "kafka":
+        return rows
+    return rows.dropDuplicates(rec.IDENTITY)
 
 
 def batch_folder(out: str, batch_id: int) -> str:
