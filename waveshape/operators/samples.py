@@ -2,16 +2,16 @@
 
 Raw rows arrive in arrival order with late rows, repeats, corrections and
 gaps.  The current value of a position is decided by one associative rule
-(:func:`winner`), so merging new arrivals into a stored current table is the
+(:func:`winner_struct`), so merging new arrivals into a stored current table is the
 same aggregation as building it from scratch.
 
 Framing never sorts a series: current samples are grouped into 16-sample
-blocks keyed by ``(series_id, block)`` and frame ``f`` is block ``f`` joined
-with block ``f + 1``.  The raw rows are shuffled once, by
+blocks keyed by ``(series_id, block)`` and frame ``f`` is block ``f``
+followed by block ``f + 1``.  The raw rows are shuffled once, by
 ``(series_id, block)``; the latest-value aggregation and the block
 aggregation then run in the same stage, and only the (16 times smaller)
-block table is shuffled again for the join.  A long series is spread over
-all tasks by its block numbers.
+block table is shuffled again to pair consecutive blocks.  A long series is
+spread over all tasks by its block numbers.
 """
 
 from __future__ import annotations
@@ -116,22 +116,39 @@ def series_frames(raw: DataFrame, width: int = WIDTH, hop: int = HOP) -> DataFra
     """Frames ``f`` of ``width`` samples covering ``sample_idx`` ``hop*f .. hop*f + width - 1``.
 
     Only frames whose every position holds a current non-null value are
-    emitted.  Implemented for ``width == 2 * hop``: a frame is two
-    consecutive complete blocks.
+    emitted.  Implemented for ``width == 2 * hop``: each complete block
+    ``b`` is the head of frame ``b`` and the tail of frame ``b - 1``, so one
+    pass over the block table and one grouping by ``(series_id, frame_id)``
+    pair them up; a frame needs both halves.
     """
     if width != 2 * hop:
-        raise ValueError("framing joins two blocks, so width must be twice the hop")
+        raise ValueError("framing pairs two blocks, so width must be twice the hop")
     blocks = current_blocks(raw, hop)
-    head = blocks.select(
-        "series_id", F.col("block").alias("frame_id"), "start_at",
-        F.array(*[F.col(f"v{j}") for j in range(hop)]).alias("head"),
-    )
-    tail = blocks.select(
-        "series_id", (F.col("block") - 1).alias("frame_id"),
-        F.array(*[F.col(f"v{j}") for j in range(hop)]).alias("tail"),
-    )
-    return head.join(tail, ["series_id", "frame_id"]).select(
-        "series_id", "frame_id", "start_at", F.concat("head", "tail").alias("samples")
+    values = [F.col(f"v{j}") for j in range(hop)]
+    halves = blocks.select(
+        "series_id",
+        "start_at",
+        *values,
+        F.explode(F.array(
+            F.struct(F.col("block").alias("frame_id"), F.lit(0).alias("half")),
+            F.struct((F.col("block") - 1).alias("frame_id"), F.lit(1).alias("half")),
+        )).alias("h"),
+    ).filter(F.col("h.frame_id") >= 0)
+    half = F.col("h.half")
+    pick = [F.max(F.when(half == part, F.col(f"v{j}"))).alias(f"p{part}_{j}")
+            for part in (0, 1) for j in range(hop)]
+    return (
+        halves.groupBy("series_id", F.col("h.frame_id").alias("frame_id"))
+        .agg(
+            F.count(F.lit(1)).alias("n_halves"),
+            F.max(F.when(half == 0, F.col("start_at"))).alias("start_at"),
+            *pick,
+        )
+        .filter(F.col("n_halves") == 2)
+        .select(
+            "series_id", "frame_id", "start_at",
+            F.array(*[F.col(f"p{part}_{j}") for part in (0, 1) for j in range(hop)]).alias("samples"),
+        )
     )
 
 

@@ -119,29 +119,39 @@ def frame_updater(matrix: cb.CodebookMatrix, spark: SparkSession, width: int = W
         if state.hasTimedOut:
             state.remove()
             return
-        if state.exists:
-            arrived, usable, value, recorded, _ = state.get
-            arrived, usable, value, recorded = list(arrived), list(usable), list(value), list(recorded)
-        else:
-            arrived = [None] * width
-            usable = [False] * width
-            value = [None] * width
-            recorded = [None] * width
+        pos, arr, val, rec = [], [], [], []
         for pdf in batches:
-            pos = (pdf["sample_idx"].to_numpy() - frame_id * hop).astype(int)
-            arr = pdf["arrived_us"].to_numpy()
-            rec = pdf["recorded_us"].to_numpy()
-            val = pdf["value"].to_numpy(dtype=float, na_value=np.nan)
-            for p, a, r, x in zip(pos, arr, rec, val):
-                ok = not np.isnan(x)
-                cand = (int(a), ok, float(x) if ok else neg, int(r))
-                cur = (arrived[p], usable[p], value[p] if usable[p] else neg, recorded[p])
-                if arrived[p] is None or cand > cur:
-                    arrived[p], usable[p], value[p], recorded[p] = int(a), ok, (float(x) if ok else None), int(r)
+            pos.append(pdf["sample_idx"].to_numpy(dtype=np.int64) - frame_id * hop)
+            arr.append(pdf["arrived_us"].to_numpy(dtype=np.int64))
+            val.append(pdf["value"].to_numpy(dtype=float, na_value=np.nan))
+            rec.append(pdf["recorded_us"].to_numpy(dtype=np.int64))
+        if state.exists:
+            s_arr, _, s_val, s_rec, _ = state.get
+            kept = [i for i in range(width) if s_arr[i] is not None]
+            pos.append(np.array(kept, dtype=np.int64))
+            arr.append(np.array([s_arr[i] for i in kept], dtype=np.int64))
+            val.append(np.array([np.nan if s_val[i] is None else s_val[i] for i in kept], dtype=float))
+            rec.append(np.array([s_rec[i] for i in kept], dtype=np.int64))
+        pos, arr, val, rec = (np.concatenate(x) for x in (pos, arr, val, rec))
+        usable = ~np.isnan(val)
+        # The winner of each position: latest arrival, then a usable value,
+        # then the larger value, then the later recording time.
+        order = np.lexsort((rec, np.where(usable, val, neg), usable, arr, pos))
+        ranked_pos = pos[order]
+        last = np.append(ranked_pos[1:] != ranked_pos[:-1], True)
+        arrived = [None] * width
+        value = [None] * width
+        recorded = [None] * width
+        for i in order[last]:
+            p = int(pos[i])
+            arrived[p] = int(arr[i])
+            recorded[p] = int(rec[i])
+            value[p] = float(val[i]) if usable[i] else None
+        usable_now = [v is not None for v in value]
         last_ms = max(r for r in recorded if r is not None) // 1000
-        state.update((arrived, usable, value, recorded, recorded[0]))
+        state.update((arrived, usable_now, value, recorded, recorded[0]))
         state.setTimeoutTimestamp(last_ms + keep_ms)
-        if all(usable):
+        if all(usable_now):
             clusters, centers = shared.value
             samples = np.array(value, dtype=float)
             tapered = samples * taper
@@ -149,7 +159,7 @@ def frame_updater(matrix: cb.CodebookMatrix, spark: SparkSession, width: int = W
             if norm > 0:
                 ids, _ = cb.nearest_rows((tapered / norm)[None, :], centers, clusters)
                 x_value = int(ids[0])
-                recon = centers[list(clusters).index(x_value)] * norm
+                recon = centers[int(np.searchsorted(clusters, x_value))] * norm
             else:
                 x_value = None
                 recon = np.zeros(width)
