@@ -6,10 +6,15 @@ derives the line number from the line's position in its file: Spark splits
 large files into byte ranges, so the number of a line is the number of
 lines in earlier ranges of the same file plus its position in its own
 range.  Only a one-row-per-range count table is combined across tasks.
+
+Hadoop's line reader drops a UTF-8 byte-order mark at the start of a file,
+so the first three bytes of every file are probed on the executors and the
+mark is put back on line 0 of files that have it.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,17 +38,42 @@ def read_frame_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(root_suffix(root)) + "/", "")
+    boms = starts_with_bom(ranges.filter(F.col("block_start") == 0).select("path"))
+    decoded = F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B"))
+    rel = F.regexp_replace(decoded, r"^.*?" + _escape(root_suffix(root)) + "/", "")
+    line_no = (F.col("lines_before") + F.col("row_id") - F.col("first_row")).cast("long")
     return (
         raw.join(ranges, ["path", "block_start"])
+        .join(boms, "path", "left")
         .select(
             rel.alias("file_name"),
-            (F.col("lines_before") + F.col("row_id") - F.col("first_row")).cast("long").alias("line_no"),
-            "value",
+            line_no.alias("line_no"),
+            F.when(F.coalesce("bom", F.lit(False)) & (line_no == 0), F.concat(F.lit("\ufeff"), "value"))
+            .otherwise(F.col("value")).alias("value"),
         )
     )
 
 
+BOM = b"\xef\xbb\xbf"
+
+
+def starts_with_bom(paths: DataFrame) -> DataFrame:
+    """``path, bom``: whether each file (a URI) begins with a UTF-8 byte-order mark."""
+
+    def probe(batches):
+        import pyarrow.fs as pafs
+
+        for pdf in batches:
+            flags = []
+            for uri in pdf["path"]:
+                fs, inner = pafs.FileSystem.from_uri(uri)
+                with fs.open_input_stream(inner) as fh:
+                    flags.append(fh.read(len(BOM)) == BOM)
+            yield pd.DataFrame({"path": pdf["path"], "bom": flags})
+
+    return paths.mapInPandas(probe, "path string, bom boolean")
+
+
 def root_suffix(root: str) -> str:
     """The folder path without a scheme, as it appears inside listed file URIs."""
     return root.split("://", 1)[-1].split(":", 1)[-1] if "://" in root or root.startswith("file:") else root
