@@ -13,8 +13,8 @@ watermark passes it by the lateness allowance.
   its positions, computed when the table is read.
 * :func:`reconstruct_signal` — frames of every series kept current as
   samples arrive late or are corrected, each matched to the nearest
-  codebook shape.  State is kept per (series, frame): the winning arrival
-  of each of its 32 positions.
+  codebook shape.  State is kept per series and group of 64 frames: the
+  winning arrival of each position those frames cover.
 """
 
 from __future__ import annotations
@@ -92,11 +92,14 @@ def minute_counts_batch(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- signal reconstruction
 
-STATE_SCHEMA = "arrived ARRAY<LONG>, usable ARRAY<BOOLEAN>, value ARRAY<DOUBLE>, recorded ARRAY<LONG>, start_at LONG"
+STATE_SCHEMA = "arrived ARRAY<LONG>, value ARRAY<DOUBLE>, recorded ARRAY<LONG>"
 OUTPUT_SCHEMA = (
     "series_id STRING, frame_id LONG, present BOOLEAN, xValue INT, "
     "columnA ARRAY<DOUBLE>, columnB ARRAY<DOUBLE>"
 )
+# Frames whose samples share one state entry.  Larger groups mean fewer,
+# larger state entries and fewer calls of the state function.
+FRAMES_PER_GROUP = 64
 
 
 def _allowance_ms(allowance: str) -> int:
@@ -106,30 +109,39 @@ def _allowance_ms(allowance: str) -> int:
 
 
 def frame_updater(matrix: cb.CodebookMatrix, spark: SparkSession, width: int = WIDTH, hop: int = HOP,
-                  allowance: str = ALLOWANCE):
-    """The state function of :func:`reconstruct_signal` for one codebook."""
+                  allowance: str = ALLOWANCE, group: int = FRAMES_PER_GROUP):
+    """The state function of :func:`reconstruct_signal` for one codebook.
+
+    The state of group ``g`` holds the winning arrival of every position
+    covered by its frames ``g*group .. g*group + group - 1``.  Each call
+    merges the new rows, then redraws every frame that a new row touched.
+    """
     shared = spark.sparkContext.broadcast((matrix.clusters, matrix.centers))
     taper = np.array(shape.hann_taper(width))
     half = width // 2
     keep_ms = _allowance_ms(allowance)
+    n_pos = hop * (group - 1) + width
     neg = -math.inf
 
     def update(key, batches, state):
-        series_id, frame_id = key
+        series_id, grp = key
         if state.hasTimedOut:
             state.remove()
             return
+        base = grp * group * hop
         pos, arr, val, rec = [], [], [], []
         for pdf in batches:
-            pos.append(pdf["sample_idx"].to_numpy(dtype=np.int64) - frame_id * hop)
+            pos.append(pdf["sample_idx"].to_numpy(dtype=np.int64) - base)
             arr.append(pdf["arrived_us"].to_numpy(dtype=np.int64))
             val.append(pdf["value"].to_numpy(dtype=float, na_value=np.nan))
             rec.append(pdf["recorded_us"].to_numpy(dtype=np.int64))
+        touched = np.unique(np.concatenate(pos))
         if state.exists:
-            s_arr, _, s_val, s_rec, _ = state.get
-            kept = [i for i in range(width) if s_arr[i] is not None]
-            pos.append(np.array(kept, dtype=np.int64))
-            arr.append(np.array([s_arr[i] for i in kept], dtype=np.int64))
+            s_arr, s_val, s_rec = state.get
+            s_arr = np.array([-1 if a is None else a for a in s_arr], dtype=np.int64)
+            kept = np.flatnonzero(s_arr >= 0)
+            pos.append(kept)
+            arr.append(s_arr[kept])
             val.append(np.array([np.nan if s_val[i] is None else s_val[i] for i in kept], dtype=float))
             rec.append(np.array([s_rec[i] for i in kept], dtype=np.int64))
         pos, arr, val, rec = (np.concatenate(x) for x in (pos, arr, val, rec))
@@ -137,61 +149,78 @@ def frame_updater(matrix: cb.CodebookMatrix, spark: SparkSession, width: int = W
         # The winner of each position: latest arrival, then a usable value,
         # then the larger value, then the later recording time.
         order = np.lexsort((rec, np.where(usable, val, neg), usable, arr, pos))
-        ranked_pos = pos[order]
-        last = np.append(ranked_pos[1:] != ranked_pos[:-1], True)
-        arrived = [None] * width
-        value = [None] * width
-        recorded = [None] * width
-        for i in order[last]:
-            p = int(pos[i])
-            arrived[p] = int(arr[i])
-            recorded[p] = int(rec[i])
-            value[p] = float(val[i]) if usable[i] else None
-        usable_now = [v is not None for v in value]
-        last_ms = max(r for r in recorded if r is not None) // 1000
-        state.update((arrived, usable_now, value, recorded, recorded[0]))
-        state.setTimeoutTimestamp(last_ms + keep_ms)
-        if all(usable_now):
+        ranked = pos[order]
+        win = order[np.append(ranked[1:] != ranked[:-1], True)]
+        cur_arr = np.full(n_pos, -1, dtype=np.int64)
+        cur_val = np.full(n_pos, np.nan)
+        cur_rec = np.full(n_pos, -1, dtype=np.int64)
+        cur_arr[pos[win]] = arr[win]
+        cur_val[pos[win]] = val[win]
+        cur_rec[pos[win]] = rec[win]
+        present = cur_arr >= 0
+        state.update((
+            [int(a) if ok else None for a, ok in zip(cur_arr, present)],
+            [None if np.isnan(v) else float(v) for v in cur_val],
+            [int(r) if ok else None for r, ok in zip(cur_rec, present)],
+        ))
+        state.setTimeoutTimestamp(int(cur_rec[present].max()) // 1000 + keep_ms)
+
+        local = np.unique(np.concatenate([touched // hop, touched // hop - 1]))
+        local = local[(local >= 0) & (local < group) & (grp * group + local >= 0)]
+        idx = local[:, None] * hop + np.arange(width)[None, :]
+        samples = cur_val[idx]
+        complete = ~np.isnan(samples).any(axis=1)
+        x_values = [None] * len(local)
+        recons = np.zeros((len(local), width))
+        if complete.any():
             clusters, centers = shared.value
-            samples = np.array(value, dtype=float)
-            tapered = samples * taper
-            norm = float(np.sqrt(np.sum(tapered * tapered)))
-            if norm > 0:
-                ids, _ = cb.nearest_rows((tapered / norm)[None, :], centers, clusters)
-                x_value = int(ids[0])
-                recon = centers[int(np.searchsorted(clusters, x_value))] * norm
-            else:
-                x_value = None
-                recon = np.zeros(width)
-            row = (series_id, frame_id, True, x_value, samples[:half].tolist(), recon[:half].tolist())
-        else:
-            row = (series_id, frame_id, False, None, None, None)
-        yield pd.DataFrame([row], columns=["series_id", "frame_id", "present", "xValue", "columnA", "columnB"])
+            tapered = samples[complete] * taper
+            norms = np.sqrt((tapered * tapered).sum(axis=1))
+            rows = np.flatnonzero(complete)
+            shaped = norms > 0
+            if shaped.any():
+                ids, _ = cb.nearest_rows(tapered[shaped] / norms[shaped, None], centers, clusters)
+                at = np.searchsorted(clusters, ids)
+                recons[rows[shaped]] = centers[at] * norms[shaped, None]
+                for r, c in zip(rows[shaped], ids):
+                    x_values[r] = int(c)
+        out = {
+            "series_id": [series_id] * len(local),
+            "frame_id": (grp * group + local).astype(np.int64),
+            "present": complete,
+            "xValue": pd.array(x_values, dtype="Int32"),
+            "columnA": [samples[i, :half].tolist() if complete[i] else None for i in range(len(local))],
+            "columnB": [recons[i, :half].tolist() if complete[i] else None for i in range(len(local))],
+        }
+        yield pd.DataFrame(out)
 
     return update
 
 
 def reconstruct_signal(stream: DataFrame, codebook: DataFrame, out: str, checkpoint: str,
                        trigger: dict | None = None, width: int = WIDTH, hop: int = HOP,
-                       allowance: str = ALLOWANCE):
+                       allowance: str = ALLOWANCE, group: int = FRAMES_PER_GROUP):
     """Keep a result per (series, frame), redrawn from the codebook, as samples arrive."""
     if width != 2 * hop:
         raise ValueError("frames overlap by half: width must be twice the hop")
     spark = stream.sparkSession
     matrix = cb.collect_codebook(codebook, width)
     block = F.floor(F.col("sample_idx") / F.lit(hop)).cast("long")
+    # A sample of block b belongs to frames b and b - 1, hence to the groups of both.
+    own = F.floor(block / F.lit(group)).cast("long")
+    prev = F.floor((block - 1) / F.lit(group)).cast("long")
     rows = (
         stream.withWatermark("recorded_at", allowance)
         .select(
             "series_id", "sample_idx", "recorded_at", "value",
             F.unix_micros("arrived_at").alias("arrived_us"),
             F.unix_micros("recorded_at").alias("recorded_us"),
-            F.explode(F.array(block, block - 1)).alias("frame_id"),
+            F.explode(F.array_distinct(F.array(own, prev))).alias("grp"),
         )
-        .filter(F.col("frame_id") >= 0)
+        .filter(F.col("grp") >= 0)
     )
-    updated = rows.groupBy("series_id", "frame_id").applyInPandasWithState(
-        frame_updater(matrix, spark, width, hop, allowance),
+    updated = rows.groupBy("series_id", "grp").applyInPandasWithState(
+        frame_updater(matrix, spark, width, hop, allowance, group),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "append",
