@@ -58,3 +58,15 @@ def test_dedup_counts_and_skew(spark):
 def test_topic_names(spark):
     assert rec.topic_list(" ecg-in-a, ,ecg-in-b ") == ["ecg-in-a", "ecg-in-b"]
     assert rec.subscribed(records(spark, ROWS), "ECG-IN-A,nope").count() == 0
+
+
+def test_publish_order_crosses_chunks(spark):
+    from waveshape.sources.frame_files import publish_records
+    # Made-up lines with missing line numbers, numbered across small chunks.
+    nos = [0, 1, 3, 7, 8, 9, 15, 16, 40]
+    lines = spark.createDataFrame([("a.tsv", n, f"v{n}") for n in nos] + [("b.tsv", 5, "x")],
+                                  "file_name string, line_no bigint, value string")
+    got = {(r["key"], r["line_no"]): (r["seq"], r["partition"]) for r in publish_records(lines, 4, chunk_size=4).collect()}
+    assert [got[("a.tsv", n)][0] for n in nos] == list(range(len(nos)))
+    assert got[("b.tsv", 5)][0] == 0
+    assert len({p for (k, _), (_, p) in got.items() if k == "a.tsv"}) == 1

@@ -170,8 +170,3 @@ def duplicate_frame_files(lines: DataFrame) -> DataFrame:
         .select("file_name", F.col("anchor").alias("canonical"), "n_lines")
     )
 
-
-def line_numbers_by_file(lines: DataFrame) -> DataFrame:
-    """Position of each line among the lines of its file (0-based, by line_no)."""
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    return lines.withColumn("seq", (F.row_number().over(w) - 1).cast("long"))

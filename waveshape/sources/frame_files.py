@@ -84,21 +84,35 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in special else ch for ch in text)
 
 
-def publish_records(lines: DataFrame, n_partitions: int = 8) -> DataFrame:
+def publish_records(lines: DataFrame, n_partitions: int = 8, chunk_size: int = 1 << 16) -> DataFrame:
     """Records for publishing frame lines: key = file name, value = the line unchanged.
 
     ``seq`` is the position of the line among lines of the same key (by
     ``line_no``) and ``partition`` is a hash of the key, so all lines of a
-    file go to one topic partition and keep their order there.
+    file go to one topic partition and keep their order there.  Positions
+    are counted inside chunks of ``chunk_size`` line numbers, plus the lines
+    of earlier chunks from a one-row-per-chunk table, so a very large file
+    is not numbered by a single task.
     """
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    return lines.select(
-        "file_name",
-        "line_no",
-        F.col("file_name").alias("key"),
-        F.col("value"),
-        (F.row_number().over(w) - 1).cast("long").alias("seq"),
-        F.pmod(F.xxhash64("file_name"), F.lit(n_partitions)).cast("int").alias("partition"),
+    chunked = lines.withColumn("__chunk", F.floor(F.col("line_no") / F.lit(chunk_size)).cast("long"))
+    in_chunk = Window.partitionBy("file_name", "__chunk").orderBy("line_no")
+    earlier = Window.partitionBy("file_name").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        chunked.groupBy("file_name", "__chunk").agg(F.count(F.lit(1)).alias("__n"))
+        .withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+        .drop("__n")
+    )
+    return (
+        chunked.withColumn("__pos", F.row_number().over(in_chunk) - 1)
+        .join(offsets, ["file_name", "__chunk"])
+        .select(
+            "file_name",
+            "line_no",
+            F.col("file_name").alias("key"),
+            F.col("value"),
+            (F.col("__before") + F.col("__pos")).cast("long").alias("seq"),
+            F.pmod(F.xxhash64("file_name"), F.lit(n_partitions)).cast("int").alias("partition"),
+        )
     )
 
 
