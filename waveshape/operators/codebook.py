@@ -270,9 +270,19 @@ def codebook_cost(units: DataFrame, library: DataFrame, width: int = WIDTH) -> D
     codebooks at once, and the per-codebook sums are a map-side aggregate.
     """
     spark = units.sparkSession
-    names = [r["codebook"] for r in library.filter(F.col("width") == width)
-             .select("codebook").distinct().orderBy("codebook").collect()]
-    matrices = [collect_codebook(codebook_from_library(library, n), width) for n in names]
+    books = library.filter(F.col("width") == width).select("codebook", "cluster", "center")
+    n_values = books.agg(F.sum(F.size("center"))).first()[0] or 0
+    if n_values * 8 > MAX_BROADCAST_BYTES:
+        raise CodebookError("codebooks exceed the broadcast limit")
+    grouped: dict[str, list] = {}
+    for r in books.collect():
+        grouped.setdefault(r["codebook"], []).append((r["cluster"], r["center"]))
+    names = sorted(grouped)
+    matrices = []
+    for n in names:
+        entries = sorted(grouped[n])
+        matrices.append(CodebookMatrix(np.array([c for c, _ in entries], dtype=np.int32),
+                                       np.array([v for _, v in entries], dtype=np.float64), width))
     shared = spark.sparkContext.broadcast([(m.clusters, m.centers) for m in matrices])
 
     @F.pandas_udf("array<double>")

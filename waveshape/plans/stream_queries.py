@@ -90,8 +90,9 @@ def reconstruct_topic_stream(spark: SparkSession, folder: str, codebook: str = D
     book = cb.codebook_from_library(read_table(spark, folder, "shape_library"), codebook)
     out, rejects, ckpt = fresh_dir(spark, "results"), fresh_dir(spark, "rejects"), fresh_dir(spark, "ckpt")
     for _ in range(2):
-        stream = topic_jobs.subscribe(topics.read_stream(spark, source, topic_names, max_files_per_trigger=1),
-                                      topic_names, source.transport)
+        stream = topic_jobs.subscribe(
+            topics.read_stream(spark, source, topic_names, max_files_per_trigger=FILE_TOPIC_FILES // 2),
+            topic_names, source.transport)
         q = topic_jobs.reconstruct(stream, book, out, rejects, ckpt, trigger=runner.AVAILABLE_NOW)
         q.awaitTermination()
     return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value")
