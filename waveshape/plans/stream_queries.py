@@ -3,7 +3,7 @@
 Each function streams a table (or a file topic derived from it), processes
 everything available, stops, and returns the job's result table read back
 from its output folder.  Outputs and checkpoints go to fresh folders under
-the session's work root.  Jobs whose contract includes surviving a restart
+the session's work root.  Jobs that must survive a restart
 are run twice on the same checkpoint; the second run must add nothing.
 """
 
