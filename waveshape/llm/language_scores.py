@@ -26,7 +26,7 @@ from waveshape.llm.storage import stored
 from waveshape.llm.words import SPACED, hash_words, mix
 
 #: Bytes of text in a group of documents.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 6 << 20
 #: Added to every word's count, one unseen word included.
 ADDED = 0.1
 _END = np.uint64(0x5851F42D4C957F2D)
