@@ -177,7 +177,7 @@ def near_duplicates(
     filled = sketch.where("id is not null and n_shingles > 0")
     classes = stored(filled.groupBy("digest").agg(F.min("id").alias("class")), "classes")
     first_of_class = filled.join(classes.withColumnRenamed("class", "id"), ["digest", "id"])
-    buckets = first_of_class.select("id", F.explode("bands").alias("bucket")).distinct()
+    buckets = first_of_class.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
     shared = stored(buckets.join(hubs.drop("top"), "bucket"), "buckets")
     wanted = shared.select("id").distinct()
@@ -192,25 +192,30 @@ def near_duplicates(
     groups = components(links)
 
     members = stored(
-        wanted.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("id", F.coalesce("component", "id").alias("label")),
+        shared.groupBy("id").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+        .join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("label"), "low", "high"),
         "members",
     )
-    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    present = shared.select("bucket", "id").join(members, "id").select("bucket", "label").distinct()
-    apart = (
-        present.join(present.select("bucket", F.col("label").alias("other")), "bucket")
-        .where("label < other").select("label", "other").distinct()
-        .join(sizes, "label").join(sizes.toDF("other", "other_size"), "other")
+    sizes = members.groupBy("label").agg(
+        F.count(F.lit(1)).alias("size"), F.min("low").alias("low"), F.max("high").alias("high")
     )
-    larger = F.col("size") >= F.col("other_size")
+    present = shared.select("bucket", "id").join(members.select("id", "label"), "id").join(sizes, "label")
+    present = present.select("bucket", "label", "size", "low", "high").distinct()
+    one, two = present.alias("one"), present.alias("two")
+    # similar sets have similar sizes, so groups without such sizes can't be linked
+    possible = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.label") < F.col("two.label")) & (
+        100 * F.col("one.high") >= percent * F.col("two.low")
+    ) & (100 * F.col("two.high") >= percent * F.col("one.low"))
+    larger = F.col("one.size") >= F.col("two.size")
     apart = stored(
-        apart.select(
-            F.when(larger, F.col("label")).otherwise(F.col("other")).alias("key"),
-            F.when(larger, F.col("other")).otherwise(F.col("label")).alias("label"),
-        ),
+        one.join(two, possible).select(
+            F.when(larger, F.col("one.label")).otherwise(F.col("two.label")).alias("key"),
+            F.when(larger, F.col("two.label")).otherwise(F.col("one.label")).alias("label"),
+        ).distinct(),
         "apart",
     )
+    members = members.select("id", "label")
     links = _links(
         apart.select(F.col("key").alias("label")).distinct().join(members, "label").select(F.col("label").alias("key"), "label", "id"),
         apart.join(members, "label").select("key", "label", "id"),
