@@ -34,7 +34,9 @@ _HEAD_SIZE = struct.calcsize(_HEAD)
 #: Compressed bytes after which a file is closed.
 FILE_BYTES = 16 << 20
 #: Distinct text units whose ids a worker remembers.
-REMEMBERED = 3_000_000
+REMEMBERED = 2_000_000
+#: Bytes of text that are encoded at once.
+SLICE_BYTES = 2 << 20
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
@@ -55,6 +57,14 @@ class UnitEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self._forget()
+        self.powers = self.inverse = np.ones(1, np.uint64)
+
+    def _grow(self, size: int) -> None:
+        """Powers of the hash base and of its inverse, for texts of ``size`` bytes."""
+        for name, base in (("powers", _BASE), ("inverse", pow(_BASE, -1, 1 << 64))):
+            steps = np.full(size, base, np.uint64)
+            steps[0] = 1
+            setattr(self, name, np.cumprod(steps, dtype=np.uint64))
 
     def _forget(self) -> None:
         self.keys = np.empty(0, np.uint64)
@@ -80,15 +90,11 @@ class UnitEncoder:
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(starts), np.int64)
         cuts = np.append(self._cuts(data, starts), len(data))
-        powers = np.full(len(data), _BASE, np.uint64)
-        powers[0] = 1
-        powers = np.cumprod(powers, dtype=np.uint64)
+        if len(self.powers) < len(data):
+            self._grow(max(len(data), SLICE_BYTES))
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * powers, out=sums[1:])
-        inverse = np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64)
-        inverse[0] = 1
-        inverse = np.cumprod(inverse, dtype=np.uint64)
-        keys = mix((sums[cuts[1:]] - sums[cuts[:-1]]) * inverse[cuts[:-1]])
+        np.cumsum(_VALUES[data] * self.powers[: len(data)], out=sums[1:])
+        keys = mix((sums[cuts[1:]] - sums[cuts[:-1]]) * self.inverse[cuts[:-1]])
         distinct, first, unit = np.unique(keys, return_index=True, return_inverse=True)
         self._learn(distinct, first, data, cuts)
         place = self.places[np.searchsorted(self.keys, distinct)][unit]
@@ -191,7 +197,7 @@ def write_token_files(
         shard = _Shard(dictionary, [], [])
         closed = lambda: pa.RecordBatch.from_arrays([pa.array([shard.content()], pa.binary())], ["content"])
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encoder(definition).encode(part.column("text"))
                 for k, doc_id in enumerate(part.column("id").to_pylist()):
                     own = np.concatenate((ids[bounds[k] : bounds[k + 1]], end)).astype("<u4")
