@@ -110,12 +110,16 @@ class UnitEncoder:
         fresh = self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)
         if not fresh.any():
             return
-        raw = data.tobytes()
-        units = [raw[a:b].decode() for a, b in zip(cuts[first[fresh]].tolist(), cuts[first[fresh] + 1].tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-        places = len(self.bounds) - 1 + np.arange(len(found))
+        units = first[fresh]
+        sizes, flat = [], []
+        for at in range(0, len(units), 8192):  # encodings are large while they last
+            some = units[at : at + 8192]
+            texts = [data[a:b].tobytes().decode() for a, b in zip(cuts[some].tolist(), cuts[some + 1].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            flat.append(np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes[-1].sum())))
+        sizes, flat = np.concatenate(sizes), np.concatenate(flat)
+        places = len(self.bounds) - 1 + np.arange(len(sizes))
         self.ids = np.concatenate((self.ids, flat))
         self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
         keys = np.concatenate((self.keys, keys[fresh]))
