@@ -13,6 +13,7 @@ its number of ids (64 bits); then the compressed documents.
 from __future__ import annotations
 
 import hashlib
+import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -32,11 +33,11 @@ MAGIC = b"TOKENS1\n"
 _HEAD = "<8s32sqq"
 _HEAD_SIZE = struct.calcsize(_HEAD)
 #: Compressed bytes after which a file is closed.
-FILE_BYTES = 16 << 20
+FILE_BYTES = 8 << 20
 #: Distinct text units whose ids a worker remembers.
 REMEMBERED = 2_000_000
 #: Bytes of text that are encoded at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
@@ -132,6 +133,7 @@ _encoders: dict[str, UnitEncoder] = {}
 
 def encoder(definition: str) -> UnitEncoder:
     """The encoder of a tokenizers JSON definition, kept while the worker process lives."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _encoders:
         _encoders.clear()
