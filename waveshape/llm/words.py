@@ -141,7 +141,7 @@ def _cut(data: np.ndarray, edges: np.ndarray, in_word: np.ndarray, begin: int, s
     return int(edges[k + 1])
 
 
-def text_slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of at most ``most`` bytes of text, or of one longer text."""
     sizes = np.diff(text_buffer(batch.column(column))[1])
     ends = np.cumsum(sizes)
