@@ -11,21 +11,44 @@ Commands:
 
 ``--lines`` names a parquet table of frame lines (``file_name, line_no,
 value``) or, with ``--text``, a folder of frame files.  ``--codebook`` is a
-folder written by ``train`` or ``training.save_codebook``.
+folder written by ``train`` or ``training.save_codebook``, or with ``--library
+PATH`` the name of a codebook in that shape library.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
+import shutil
+import sys
+import tempfile
+
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+if ROOT not in sys.path:  # started as a script: make the package importable
+    sys.path.insert(0, ROOT)
 
 from waveshape import DEFAULT_K, DEFAULT_MAX_ITER
 from waveshape.plans import jobs
 from waveshape.session import build_session
 from waveshape.sources import frame_files, topics
+from waveshape.operators import codebook as cb
 from waveshape.operators import training
 from waveshape.streaming import runner, topic_jobs
 
 
+def _ship_package(spark) -> None:
+    """Give the executors this package, so they need not have it installed."""
+    archive = os.path.join(tempfile.mkdtemp(prefix="waveshape-package-"), "waveshape")
+    spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", ROOT, "waveshape"))
+
+
+def _codebook(spark, args):
+    """A saved codebook, or the one called ``--codebook`` in the shape library ``--library``."""
+    if args.library:
+        return cb.codebook_from_library(spark.read.parquet(args.library), args.codebook)
+    return training.load_codebook(spark, args.codebook)
+
+
 def _lines(spark, args):
     if args.text:
         return frame_files.read_frame_files(spark, args.lines)
@@ -46,6 +69,7 @@ def main(argv: list[str] | None = None) -> None:
 
     files = sub.add_parser("reconstruct-files")
     files.add_argument("--codebook", required=True)
+    files.add_argument("--library")
     files.add_argument("--lines", required=True)
     files.add_argument("--text", action="store_true")
     files.add_argument("--out", required=True)
@@ -53,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
 
     stream = sub.add_parser("reconstruct-topics")
     stream.add_argument("--codebook", required=True)
+    stream.add_argument("--library")
     stream.add_argument("--topics", required=True)
     stream.add_argument("--out-topic", required=True)
     stream.add_argument("--checkpoint", required=True)
@@ -76,15 +101,20 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("--quarantine", required=True)
 
     args = parser.parse_args(argv)
+    if args.command == "reconstruct-topics" and not args.bootstrap and not (args.in_folder and args.out):
+        parser.error("give --bootstrap, or both --in-folder and --out")
+    if args.command == "publish" and not args.bootstrap and not args.out:
+        parser.error("give --bootstrap or --out")
     spark = build_session(f"waveshape-{args.command}")
+    _ship_package(spark)
 
     if args.command == "train":
         jobs.train_codebook(_lines(spark, args), args.out, args.k, args.max_iter, args.seed)
     elif args.command == "reconstruct-files":
-        book = training.load_codebook(spark, args.codebook)
+        book = _codebook(spark, args)
         jobs.reconstruct_frame_files(spark, _lines(spark, args), book, args.out, args.quarantine)
     elif args.command == "reconstruct-topics":
-        book = training.load_codebook(spark, args.codebook)
+        book = _codebook(spark, args)
         source = topics.Topic.kafka(args.bootstrap) if args.bootstrap else topics.Topic.folder(args.in_folder)
         records = topic_jobs.subscribe(topics.read_stream(spark, source, args.topics), args.topics,
                                        source.transport)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from waveshape import WIDTH
 from waveshape.functions import shape
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 ACCEPTED = ("ok", "short", "flat")
 REJECTED = ("malformed", "too_long")
@@ -85,9 +85,11 @@ def parse_frames(df: DataFrame, line_col: str = "value", width: int = WIDTH) ->
             .otherwise("ok"),
         )
         .withColumn("samples", F.col("__values"))
-        .drop("__fields", "__first_bad", "__values", "__norm")
     )
-    return out
+    # A generator is a barrier: filters on the parsed columns stay above it,
+    # instead of being pushed below with a copy of the parser in each of them.
+    parsed = F.struct("n_fields", "bad_field", "status", "samples")
+    return out.select(*df.columns, F.inline(F.array(parsed)))
 
 
 def accepted(df: DataFrame) -> DataFrame:

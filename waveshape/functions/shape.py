@@ -56,17 +56,33 @@ def taper(padded: Column | str, width: int = WIDTH) -> Column:
 
 
 def l2_norm(values: Column | str) -> Column:
-    """Euclidean length, summing squares in index order."""
-    return F.sqrt(F.aggregate(_col(values), F.lit(0.0), lambda acc, x: acc + x * x))
+    """Euclidean length, summing squares in index order.
+
+    Where the squares overflow, the values are divided by the largest one first.
+    """
+    v = _col(values)
+    length = _plain_norm(v)
+    largest = _largest(v)
+    return F.when(length == float("inf"), largest * _plain_norm(_divided(v, largest))).otherwise(length)
+
+
+def _plain_norm(values: Column) -> Column:
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x * x))
+
+
+def _largest(values: Column) -> Column:
+    return F.array_max(F.transform(values, F.abs))
+
+
+def _divided(values: Column, by: Column) -> Column:
+    return F.zip_with(values, F.array_repeat(by, F.size(values)), lambda x, d: x / d)
 
 
 def scale_to_unit(tapered: Column | str, norm: Column | str) -> Column:
     """``tapered / norm``; null when the norm is 0 (a flat frame has no shape)."""
     t, n = _col(tapered), _col(norm)
-    return F.when(
-        n > 0,
-        F.zip_with(t, F.array_repeat(n, F.size(t)), lambda x, g: x / g),
-    )
+    reduced = _divided(t, _largest(t))  # for frames whose length itself is beyond the largest double
+    return F.when(n == float("inf"), _divided(reduced, _plain_norm(reduced))).when(n > 0, _divided(t, n))
 
 
 def scale(values: Column | str, gain: Column | str) -> Column:

@@ -7,12 +7,10 @@ the lowest cluster.
 
 The assignment is the only costly per-row step (k x width distance terms per
 frame).  It runs as an Arrow-batched pandas UDF: the codebook is collected
-once to the driver (after a size check) and broadcast to the executors as a
-NumPy matrix, and each Arrow batch of frames is scored against it with
-vectorised NumPy.  Frames never leave their partition, so scoring a table or
-a stream needs no shuffle.  Codebooks too large to broadcast go through
-:mod:`waveshape.operators.approx`, which joins frames to candidate centres
-instead.
+once to the driver and broadcast to the executors in blocks of bounded size,
+each a NumPy matrix; every Arrow batch of frames is scored against each block
+with vectorised NumPy and keeps the best centre.  Frames never leave their
+partition, so scoring a table or a stream needs no shuffle.
 """
 
 from __future__ import annotations
@@ -27,8 +25,8 @@ from pyspark.sql import functions as F
 from waveshape import DEFAULT_CODEBOOK, WIDTH
 from waveshape.functions import shape
 
-# Largest codebook matrix (k * width doubles) that is broadcast to executors.
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Bytes of a block of centres (k * width doubles); a codebook is scored block by block.
+BLOCK_BYTES = 64 * 1024 * 1024
 # Rows of frames scored together inside one Arrow batch (bounds memory to
 # SCORE_CHUNK * k doubles per task).
 SCORE_CHUNK = 2048
@@ -61,12 +59,11 @@ class CodebookMatrix:
         return int(self.clusters.shape[0])
 
 
-def collect_codebook(codebook: DataFrame, width: int | None = None,
-                     max_bytes: int = MAX_BROADCAST_BYTES) -> CodebookMatrix:
-    """Bring a codebook to the driver as a matrix, after checking its size.
+def collect_codebook(codebook: DataFrame, width: int | None = None) -> CodebookMatrix:
+    """Bring a codebook to the driver as a matrix.
 
-    Raises :class:`CodebookError` when the codebook is empty, too large to
-    broadcast, or its centres do not all have ``width`` values.
+    Raises :class:`CodebookError` when the codebook is empty or its centres
+    do not all have ``width`` values.
     """
     stats = codebook.agg(
         F.count(F.lit(1)).alias("k"),
@@ -76,8 +73,6 @@ def collect_codebook(codebook: DataFrame, width: int | None = None,
     k, max_w, min_w = stats["k"], stats["max_w"], stats["min_w"]
     if not k:
         raise CodebookError("codebook is empty")
-    if k * max_w * 8 > max_bytes:
-        raise CodebookError(f"codebook of {k} x {max_w} values exceeds the broadcast limit")
     if width is not None and (max_w != width or min_w != width):
         raise CodebookError(f"codebook centres have {min_w}..{max_w} values, frames have {width}")
     if max_w != min_w:
@@ -110,22 +105,32 @@ def nearest_rows(units: np.ndarray, centers: np.ndarray, clusters: np.ndarray) -
 
 
 def _nearest_udf(spark: SparkSession, matrix: CodebookMatrix):
-    shared = spark.sparkContext.broadcast((matrix.clusters, matrix.centers))
+    step = max(1, BLOCK_BYTES // (8 * matrix.width))
+    blocks = [
+        spark.sparkContext.broadcast((matrix.clusters[at:at + step], matrix.centers[at:at + step]))
+        for at in range(0, matrix.k, step)
+    ]
+    width = matrix.width
 
     @F.pandas_udf("cluster int, dist2 double")
     def nearest(units: pd.Series) -> pd.DataFrame:
-        clusters, centers = shared.value
         n = len(units)
         mask = units.notna().to_numpy()
         c_vals = np.zeros(n, dtype=np.int64)
         d_vals = np.zeros(n, dtype=np.float64)
         if mask.any():
             stacked = np.stack(units[mask].to_numpy()).astype(np.float64)
-            if stacked.shape[1] != centers.shape[1]:
+            if stacked.shape[1] != width:
                 raise CodebookError(
-                    f"frames of width {stacked.shape[1]} cannot be scored against centres of width {centers.shape[1]}"
+                    f"frames of width {stacked.shape[1]} cannot be scored against centres of width {width}"
                 )
-            c_vals[mask], d_vals[mask] = nearest_rows(stacked, centers, clusters)
+            best, least = np.zeros(len(stacked), np.int64), np.full(len(stacked), np.inf)
+            for block in blocks:  # clusters ascend, so an equal distance keeps the lower one
+                clusters, centers = block.value
+                found, dist = nearest_rows(stacked, centers, clusters)
+                closer = dist < least
+                best[closer], least[closer] = found[closer], dist[closer]
+            c_vals[mask], d_vals[mask] = best, least
         missing = pd.Series(~mask)
         return pd.DataFrame({
             "cluster": pd.Series(c_vals, dtype="Int32").mask(missing),
@@ -155,11 +160,10 @@ def assign_nearest(df: DataFrame, codebook: DataFrame | CodebookMatrix, unit_col
 def attach_centers(df: DataFrame, codebook: DataFrame) -> DataFrame:
     """Add ``center``: the stored centre of each row's cluster (null for null clusters).
 
-    The codebook side is broadcast; its size was bounded when it was
-    collected for assignment.
+    Spark broadcasts the codebook if it is small and shuffles it otherwise.
     """
     centers = codebook.select(F.col("cluster").alias("__cl"), F.col("center"))
-    return df.join(F.broadcast(centers), df["cluster"] == centers["__cl"], "left").drop("__cl")
+    return df.join(centers, df["cluster"] == centers["__cl"], "left").drop("__cl")
 
 
 def with_reconstruction(df: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -271,9 +275,6 @@ def codebook_cost(units: DataFrame, library: DataFrame, width: int = WIDTH) -> D
     """
     spark = units.sparkSession
     books = library.filter(F.col("width") == width).select("codebook", "cluster", "center")
-    n_values = books.agg(F.sum(F.size("center"))).first()[0] or 0
-    if n_values * 8 > MAX_BROADCAST_BYTES:
-        raise CodebookError("codebooks exceed the broadcast limit")
     grouped: dict[str, list] = {}
     for r in books.collect():
         grouped.setdefault(r["codebook"], []).append((r["cluster"], r["center"]))

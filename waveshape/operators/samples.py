@@ -190,7 +190,7 @@ def sample_saturation(current: DataFrame, limit: float = 3.3) -> DataFrame:
 
 def normalised_lead(lead: F.Column) -> F.Column:
     """Lead names compared without surrounding white space or case; blank is null."""
-    t = F.upper(F.trim(lead))
+    t = F.upper(F.regexp_replace(lead, r"\A\s+|\s+\z", ""))
     return F.when(t != "", t)
 
 

@@ -40,12 +40,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of one named table: every file called ``<name>.parquet`` under ``folder``.
+    """Streaming scan of one named table, stored as one file or as a folder of part files.
 
-    A table stored as a single file is still read as a stream, because the
-    source lists the folder and keeps only files of that name.
+    The path is given as a pattern that only the table itself matches, for a
+    stream takes a plain path for a folder.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")
