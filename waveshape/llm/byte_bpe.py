@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waveshape.llm.words import text_slices
+
 #: Pieces that are encoded separately: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a chunk, and how far it reaches into the next.
@@ -75,8 +77,7 @@ def encode(documents: DataFrame, ranks: bytes, id_column: str = "doc_id", text_c
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = codec(ranks, pattern)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for part in text_slices(batch, "text", 1 << 20):
                 ids = pa.array(_ids((t.as_py() for t in part.column("text")), encoding), pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "ids"])
 
@@ -158,13 +159,14 @@ def decode(encoded: DataFrame, ranks: bytes, id_column: str = "doc_id", pattern:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = codec(ranks, pattern)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
                 texts = [
                     encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()) if ids is not None else None
                     for ids in part.column("ids").to_pylist()
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
+            pa.default_memory_pool().release_unused()
 
     rows = encoded.select(F.col(id_column).alias("id"), "ids")
     return rows.mapInArrow(join, f"id {kind}, ids binary, decoded binary").withColumnRenamed("id", id_column)

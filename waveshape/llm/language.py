@@ -102,8 +102,8 @@ def fit(found: np.ndarray, languages: list[str], landmarks: int = 128, ridge: fl
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
+        for start in range(0, batch.num_rows, 64):
+            part = batch.slice(start, 64)
             rows = np.packbits(presence(part.column("text")), axis=1)
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "found"])
 
@@ -145,8 +145,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", 1 << 20):
-                for start in range(0, part.num_rows, 256):
-                    rows = part.slice(start, 256)
+                for start in range(0, part.num_rows, 64):
+                    rows = part.slice(start, 64)
                     texts = rows.column("text")
                     scores = model.scores(texts)
                     best = scores.argmax(axis=1)

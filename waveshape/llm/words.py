@@ -151,3 +151,4 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = 2 << 20) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, base + most, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # worker processes live on after their task
