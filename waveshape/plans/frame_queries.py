@@ -8,7 +8,7 @@ checked first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waveshape import DEFAULT_CODEBOOK, WIDTH
@@ -153,3 +153,24 @@ def codebook_usage(spark: SparkSession, folder: str, codebook: str = DEFAULT_COD
 def codebook_cost(spark: SparkSession, folder: str) -> DataFrame:
     shapes = frames.accepted_shapes(_lines(spark, folder)).filter(F.col("status").isin("ok", "short"))
     return cb.codebook_cost(shapes, _library(spark, folder), WIDTH)
+
+
+def codebook_drift(spark: SparkSession, folder: str, old: str = DEFAULT_CODEBOOK, new: str = "ecg32-v2") -> DataFrame:
+    """Share of frames whose shape label changes when they are scored with a newer codebook.
+
+    Labels of the new codebook are translated to the old one's by their
+    nearest old centre.  One row per old label that occurs.
+    """
+    library = _library(spark, folder)
+    shapes = frames.accepted_shapes(_lines(spark, folder)).filter(F.col("status").isin("ok", "short")).select("unit")
+    before = cb.assign_nearest(shapes, cb.codebook_from_library(library, old)).select("unit", F.col("cluster").alias("label"))
+    after = cb.assign_nearest(before, cb.codebook_from_library(library, new)).select("label", F.col("cluster").alias("new_cluster"))
+    pairs = after.groupBy("label", "new_cluster").count()
+    translated = pairs.join(cb.codebook_compare(library, new, old).select("new_cluster", "old_cluster"), "new_cluster")
+    changed = F.coalesce(F.sum(F.when(F.col("label") != F.col("old_cluster"), F.col("count"))), F.lit(0))
+    labels = translated.groupBy("label").agg(F.sum("count").alias("n_frames"), changed.alias("n_changed"))
+    every = Window.partitionBy()
+    return labels.select(
+        F.col("label").alias("old_cluster"), "n_frames", "n_changed", (F.col("n_changed") / F.col("n_frames")).alias("share"),
+        (F.sum("n_changed").over(every) / F.sum("n_frames").over(every)).alias("total_share"),
+    )
