@@ -94,8 +94,8 @@ def _counter(lookups: dict[int, Lookup]) -> Callable:
     return count
 
 
-def _finder(windows: list[Windows], rarest: list[np.ndarray], items: np.ndarray) -> Callable:
-    """Marks document words inside windows and the items these belong to."""
+def _finder(windows: list[Windows], rarest: list[np.ndarray], items: np.ndarray, last: bool) -> Callable:
+    """Marks document words inside windows and the items these belong to; the last pass drops the texts."""
     plans = []
     for group, place in zip(windows, rarest):
         tokens = group.shingles()[np.arange(len(place)), place]
@@ -141,7 +141,7 @@ def _finder(windows: list[Windows], rarest: list[np.ndarray], items: np.ndarray)
                     mask = np.packbits(np.diff(hit[bounds[d] : bounds[d + 1] + 1]).astype(bool))
                     hits.append((mask | np.frombuffer(old[d], np.uint8) if old[d] else mask).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("text"), pa.array(words.lengths(), pa.int64()), pa.array(hits, pa.binary()),
+                    [part.column("id"), pa.nulls(part.num_rows, pa.string()) if last else part.column("text"), pa.array(words.lengths(), pa.int64()), pa.array(hits, pa.binary()),
                      pa.array([sorted(o) for o in owners], pa.list_(pa.string()))],
                     ["id", "text", "n_words", "hits", "items"],
                 )
@@ -195,13 +195,13 @@ def find_items(
             width = min(SHINGLE, group.length)
             rarest.append(counts[width][np.searchsorted(lookups[width].keys, group.shingles())].argmin(axis=1))
         rows = rows.mapInArrow(
-            _finder(windows, rarest, part["item"].to_numpy(object)),
+            _finder(windows, rarest, part["item"].to_numpy(object), block == blocks - 1),
             f"id {kind}, text string, n_words long, hits binary, items array<string>",
         )
         if block < blocks - 1:
             rows = stored(rows, "hits")
     if not blocks:
-        rows = rows.mapInArrow(_finder([], [], np.empty(0, object)), f"id {kind}, text string, n_words long, hits binary, items array<string>")
+        rows = rows.mapInArrow(_finder([], [], np.empty(0, object), True), f"id {kind}, text string, n_words long, hits binary, items array<string>")
     return rows.select(F.col("id").alias(id_column), "n_words", _popcount("hits").alias("n_hit"), "items")
 
 
