@@ -57,8 +57,10 @@ def presence(texts: pa.Array) -> np.ndarray:
 
 
 def _normed(found: np.ndarray) -> np.ndarray:
+    sizes = np.maximum(1, found.sum(axis=1, dtype=np.float32))
     found = found.astype(np.float32)
-    return found / np.sqrt(np.maximum(1, found.sum(axis=1)))[:, None]
+    found /= np.sqrt(sizes)[:, None]
+    return found
 
 
 @dataclass
@@ -74,20 +76,24 @@ class LanguageModel:
 
 
 def fit(found: np.ndarray, languages: list[str], landmarks: int = 128, ridge: float = 1e-2) -> LanguageModel:
-    """Kernel ridge regression, one language against the rest, on presence rows of labelled texts."""
+    """Kernel ridge regression, one language against the rest, on labelled texts.
+
+    ``found`` has the presence of n-grams in each text, as packed bits.  Rows
+    are unpacked a block at a time, so memory grows with the bits alone.
+    """
     names = sorted(set(languages))
     labels = np.array([names.index(x) for x in languages])
-    texts = _normed(found)
     order = np.argsort(np.argsort(np.random.default_rng(7).random(len(labels))))
     turn = np.empty(len(labels), int)  # landmarks take turns between the languages
     for k in range(len(names)):
         own = np.flatnonzero(labels == k)
         turn[own[np.argsort(order[own])]] = np.arange(len(own))
-    chosen = texts[np.lexsort((order, turn))[:landmarks]]
+    chosen = _normed(np.unpackbits(found[np.lexsort((order, turn))[:landmarks]], axis=1))
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     basis = vectors[:, kept] / np.sqrt(values[kept])
-    space = (texts @ chosen.T).astype(np.float64) @ basis
+    blocks = (_normed(np.unpackbits(found[start : start + 128], axis=1)) for start in range(0, len(found), 128))
+    space = np.concatenate([texts @ chosen.T for texts in blocks]).astype(np.float64) @ basis
     weight = 1 / np.bincount(labels)[labels]
     weight /= weight.sum()
     targets = np.where(labels[:, None] == np.arange(len(names)), 1.0, -1.0)
@@ -128,7 +134,7 @@ def learn_languages(
     if not rows:
         raise ValueError("no labelled text to learn languages from")
     rows.sort(key=lambda row: (row.lang, row.found))
-    found = np.unpackbits(np.frombuffer(b"".join(bytes(r.found) for r in rows), np.uint8).reshape(len(rows), -1), axis=1)
+    found = np.frombuffer(b"".join(bytes(r.found) for r in rows), np.uint8).reshape(len(rows), -1)
     return fit(found, [r.lang for r in rows])
 
 
