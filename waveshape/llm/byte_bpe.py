@@ -85,12 +85,12 @@ def encode(documents: DataFrame, ranks: bytes, id_column: str = "doc_id", text_c
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [piece_starts(t.as_py(), pattern, OVERLAP, CHUNK) for t in batch.column("text")]
-            heads, tails = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(heads, pa.list_(pa.int32())), pa.array(tails, pa.list_(pa.int32()))],
-                ["key", "chunk", "chunks", "text", "head", "tail"],
-            )
+            for part in text_slices(batch, "text", 1 << 20):
+                heads, tails = zip(*(piece_starts(t.as_py(), pattern, OVERLAP, CHUNK) for t in part.column("text")))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(heads, pa.list_(pa.int32())), pa.array(tails, pa.list_(pa.int32()))],
+                    ["key", "chunk", "chunks", "text", "head", "tail"],
+                )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,15 +123,16 @@ def _stitch(chunks: DataFrame, long: DataFrame, ranks: bytes, pattern: str, kind
     def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = codec(ranks, pattern)
         for batch in batches:
-            rows = batch.to_pylist()
-            parts = (
-                r["text"][r["start"] or 0 : None if r["chunk"] == r["chunks"] - 1 else CHUNK + (r["next"] or 0)] for r in rows
-            )
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("chunk"), pa.array(_ids(parts, encoding), pa.binary()),
-                 pa.array([r["chunk"] == 0 or r["start"] is not None for r in rows])],
-                ["key", "chunk", "ids", "met"],
-            )
+            for piece in text_slices(batch, "text", 1 << 20):
+                rows = piece.to_pylist()
+                parts = (
+                    r["text"][r["start"] or 0 : None if r["chunk"] == r["chunks"] - 1 else CHUNK + (r["next"] or 0)] for r in rows
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("key"), piece.column("chunk"), pa.array(_ids(parts, encoding), pa.binary()),
+                     pa.array([r["chunk"] == 0 or r["start"] is not None for r in rows])],
+                    ["key", "chunk", "ids", "met"],
+                )
 
     encoded = placed.mapInArrow(between, "key string, chunk int, ids binary, met boolean")
     joined = encoded.groupBy("key").agg(
@@ -141,7 +142,7 @@ def _stitch(chunks: DataFrame, long: DataFrame, ranks: bytes, pattern: str, kind
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = codec(ranks, pattern)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 # chunks that never meet, as within one endless word, leave the text to be encoded whole
                 ids = b"".join(p["ids"] for p in row["parts"]) if row["met"] else next(_ids(iter([row["text"]]), encoding))
                 yield pa.RecordBatch.from_arrays(
