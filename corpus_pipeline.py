@@ -54,7 +54,8 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Token ids of each document, and the text that they decode to."""
     _small_batches(spark)
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    encoded = stored(byte_bpe.encode(docs, ranks), "ids")  # encoding and decoding in one task would hold two Python workers
+    decoded = byte_bpe.decode(encoded, ranks)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
