@@ -153,27 +153,33 @@ def overlap_add(scored: DataFrame, width: int = WIDTH) -> DataFrame:
     """Continuous redrawing of each series from overlapping reconstructions.
 
     Position ``t`` in block ``b`` (``16b <= t < 16b + 16``) is covered by
-    frames ``b`` (first half) and ``b - 1`` (second half).  Joining each
-    frame with its predecessor gives the 16 positions both cover:
+    frames ``b`` (first half) and ``b - 1`` (second half).  Each frame hands
+    its halves to the two blocks, and one grouping by block adds them up:
     ``(recon_b[j] + recon_{b-1}[16 + j]) / (h[j] + h[16 + j])``.  The current
     sample value is the frame's own raw sample.
     """
     half = width // 2
     h = shape.hann_taper(width)
-    denom = F.array(*[F.lit(h[j] + h[half + j]) for j in range(half)])
-    cur = scored.select("series_id", "frame_id", "samples", "recon")
-    prev = scored.select(
-        "series_id", (F.col("frame_id") + 1).alias("frame_id"), F.col("recon").alias("prev_recon")
-    )
-    pairs = cur.join(prev, ["series_id", "frame_id"])
-    summed = F.zip_with(F.slice("recon", 1, half), F.slice("prev_recon", half + 1, half), lambda a, b: a + b)
-    redrawn = F.zip_with(summed, denom, lambda s, d: s / d)
-    cells = F.arrays_zip(F.slice("samples", 1, half).alias("value"), redrawn.alias("redrawn"))
-    return pairs.select(
-        "series_id", "frame_id", F.posexplode(cells).alias("j", "cell")
-    ).select(
+    parts = scored.select("series_id", "samples", F.explode(F.array(
+        F.struct(F.col("frame_id").alias("block"), F.lit(0).alias("part"), F.slice("recon", 1, half).alias("recon")),
+        F.struct((F.col("frame_id") + 1).alias("block"), F.lit(1).alias("part"), F.slice("recon", half + 1, half).alias("recon")),
+    )).alias("h"))
+
+    def of(part: int, value: F.Column) -> F.Column:
+        return F.max(F.when(F.col("h.part") == part, value))
+
+    blocks = parts.groupBy("series_id", F.col("h.block").alias("block")).agg(
+        F.count(F.lit(1)).alias("n_parts"),
+        *[of(0, F.col("samples")[j]).alias(f"v{j}") for j in range(half)],
+        *[of(part, F.col("h.recon")[j]).alias(f"r{part}_{j}") for part in (0, 1) for j in range(half)],
+    ).filter("n_parts = 2")
+    cells = F.array(*[
+        F.struct(F.col(f"v{j}").alias("value"), ((F.col(f"r0_{j}") + F.col(f"r1_{j}")) / F.lit(h[j] + h[half + j])).alias("redrawn"))
+        for j in range(half)
+    ])
+    return blocks.select("series_id", "block", F.posexplode(cells).alias("j", "cell")).select(
         "series_id",
-        (F.col("frame_id") * half + F.col("j")).alias("sample_idx"),
+        (F.col("block") * half + F.col("j")).alias("sample_idx"),
         F.col("cell.value").alias("value"),
         F.col("cell.redrawn").alias("redrawn"),
     )

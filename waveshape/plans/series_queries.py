@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from waveshape import DEFAULT_CODEBOOK, WIDTH
 from waveshape.operators import codebook as cb
 from waveshape.operators import samples, series
-from waveshape.sources.tables import read_table
+from waveshape.session import fresh_dir
+from waveshape.sources.tables import read_table, write_and_read
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +40,12 @@ def scored_series(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODE
     return series.score_series_frames(frames, _codebook(spark, folder, codebook), WIDTH, keep_arrays)
 
 
+def _written_clusters(spark: SparkSession, folder: str, codebook: str) -> DataFrame:
+    """The cluster of every series frame, scored once: neighbour reports read it several times."""
+    scored = scored_series(spark, folder, codebook).select("series_id", "frame_id", "status", "cluster")
+    return write_and_read(scored, fresh_dir(spark, "clusters"))
+
+
 def series_shapes(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODEBOOK) -> DataFrame:
     """Nearest shape and gain of every series frame: the core query of the service."""
     return series.series_shapes(scored_series(spark, folder, codebook))
@@ -57,11 +64,11 @@ def worst_frames(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODEB
 
 
 def cluster_runs(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODEBOOK) -> DataFrame:
-    return series.cluster_runs(scored_series(spark, folder, codebook))
+    return series.cluster_runs(_written_clusters(spark, folder, codebook))
 
 
 def cluster_transitions(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODEBOOK) -> DataFrame:
-    return series.cluster_transitions(scored_series(spark, folder, codebook))
+    return series.cluster_transitions(_written_clusters(spark, folder, codebook))
 
 
 def series_cluster_profile(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODEBOOK) -> DataFrame:

@@ -49,3 +49,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(folder, name)[:-1] + "[t]")
+
+
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """The rows of ``frame``, written once to ``path`` and read from there, for plans that use them several times."""
+    frame.write.mode("errorifexists").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
