@@ -200,8 +200,10 @@ def near_duplicates(
     sizes = members.groupBy("label").agg(
         F.count(F.lit(1)).alias("size"), F.min("low").alias("low"), F.max("high").alias("high")
     )
-    present = shared.select("bucket", "id").join(members.select("id", "label"), "id").join(sizes, "label")
-    present = present.select("bucket", "label", "size", "low", "high").distinct()
+    labelled = shared.select("bucket", "id").join(members.select("id", "label"), "id").select("bucket", "label").distinct()
+    # a bucket within one group links nothing new, and a large group has many of them
+    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first < last")
+    present = stored(labelled.join(mixed.select("bucket"), "bucket", "left_semi"), "present").join(sizes, "label")
     one, two = present.alias("one"), present.alias("two")
     # similar sets have similar sizes, so groups without such sizes can't be linked
     possible = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.label") < F.col("two.label")) & (
