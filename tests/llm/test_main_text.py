@@ -1,6 +1,7 @@
 import html
 import re
 
+import pytest
 from llm.rows import odd_texts
 from pyspark.sql import functions as F
 
@@ -20,6 +21,24 @@ def test_article_without_anything_around_it():
     assert main_text(PAGE, WEIGHTS) == "A title\n\nFirst <b> bold text. Next line\n\nSecond."
 
 
+@pytest.mark.parametrize("aside", [
+    '<img class="banner" src="a.png">', '<hr class="footer">', '<br class="ad">', '<p>One<img class="ad"></p>',
+    '<p class="promo">Buy', '<p class="promo">Buy <b>now', '<ul><li class="share">Buy</ul>', '<ol><li class="share"><p>Buy</ol>',
+    '<dl><dt class="ad">Buy<dd class="ad">now</dl>', '<table><tr class="ad"><td>Buy</table>', '<section><div class="ad">Buy</section>',
+    '<div class="ad"><p>Buy<script>"</article>"</script> now</div>', '<div class="ad"><ul><li>Buy<li>now</ul></p>or never</div>',
+    '<a class="share"><div>Buy</a></div>', '<h2 class="share">Buy</h3>', '<div class="ad"><div>Buy</div><img>now</div>',
+])
+def test_text_behind_an_aside_stays(aside):
+    page = f"<body><article><p>First.</p>{aside}<p>Second.</p><p>Third.</article><p>"
+    text = "".join(text for kind, text, _ in pieces(page) if kind.startswith("word"))
+    assert text.replace("One", "") == "First.Second.Third."
+
+
+def test_only_the_marked_sibling_is_left_out():
+    page = '<ul><li>one<li class="share">two<ul><li>three</ul>four<li>five</ul><table><tr><td>six<td class="ad">seven<td>eight</table>'
+    assert [text for kind, text, _ in pieces(page) if kind.startswith("word")] == ["one", "five", "six", "eight"]
+
+
 def test_articles_of_the_pages(spark, data_root):
     """Each page's article, read by its own marks, is what the weights find."""
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")

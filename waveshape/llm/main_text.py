@@ -11,8 +11,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +39,19 @@ INLINE = frozenset(
 )
 #: Elements that mark a page's article.
 ARTICLE = frozenset(("article", "main"))
+#: Elements without content, and so without an end tag.
+VOID = frozenset("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split())
+#: Inline elements that end at their own end tag even if blocks inside them are still open.
+FORMATTING = frozenset("a b big code em font i s small strike strong tt u".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ROWS = frozenset("thead tbody tfoot".split())
+_CELLS = frozenset(("td", "th"))
+_TABLE = frozenset(("table", "tr", "caption", "colgroup")) | _ROWS | _CELLS
+#: Elements at whose start an open paragraph ends.
+_ENDS_P = HEADINGS | frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form header hgroup"
+    " hr li main menu nav ol p pre search section summary table ul".split()
+)
 #: Weights of anything that the labelled pages don't show.
 WORD, TAG = 0.01, -0.05
 
@@ -51,15 +65,83 @@ def _aside(name: str, attributes: str) -> bool:
     return bool(marks) and name not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", marks))
 
 
+def _ended_by(name: str) -> list[tuple[str, str]]:
+    """Elements that end where ``name`` starts, each with the kind of element that shields it."""
+    ended = [("p", "#button")] if name in _ENDS_P else []
+    if name in ("li", "dt", "dd"):
+        ended += [(n, "#item") for n in (("li",) if name == "li" else ("dt", "dd"))]
+    elif name in _TABLE and name != "table":
+        inner = ["caption", "colgroup", *(_CELLS if name in _CELLS else (*_CELLS, "tr"))]
+        ended += [(n, "#table") for n in (inner if name in _CELLS or name == "tr" else (*inner, *_ROWS))]
+    elif name in ("option", "optgroup"):
+        ended += [(n, "#scope") for n in ("option", name)]
+    elif name in ("rt", "rp"):
+        ended += [("rt", "#block"), ("rp", "#block")]
+    elif name in ("a", "button"):
+        ended.append((name, "#block" if name == "a" else "#scope"))
+    return ended
+
+
+@lru_cache(4096)
+def _traits(name: str) -> tuple[tuple[str, ...], list[tuple[str, str]], str]:
+    """What an element counts as while open, what its start ends, and what shields it from its end tag."""
+    block, cell = name not in INLINE, name in _CELLS or name in ("table", "caption")
+    kinds = {
+        "#block": block, "#item": block and name not in ("address", "div", "p"), "#scope": cell, "#table": name == "table",
+        "#button": cell or name == "button", "#list": cell or name in ("ul", "ol"),
+    }
+    shield = "#table" if name in _TABLE else {"p": "#button", "li": "#list"}.get(name, "#scope" if block else "#block")
+    return ("h1" if name in HEADINGS else name, *(k for k, holds in kinds.items() if holds)), _ended_by(name), shield
+
+
+class _OpenElements:
+    """The elements open at a place of a page.
+
+    As in HTML, an element ends at its own end tag, at that of an element
+    around it, or where one starts that it can't hold: a paragraph at the next
+    block, a list item at the next item, a table cell at the next cell or row.
+    """
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: dict[str, list[int]] = defaultdict(lambda: [-1])
+
+    def innermost(self, name: str, shield: str) -> int:
+        """Depth of the last open ``name``, or the number of open elements if a shield lies in between or none is open."""
+        at = self.places[name][-1]
+        return at if at >= 0 and at >= self.places[shield][-1] else len(self.names)
+
+    def _cut(self, depth: int) -> None:
+        while len(self.names) > depth:
+            for kind in _traits(self.names.pop())[0]:
+                self.places[kind].pop()
+
+    def make_way(self, name: str) -> None:
+        """End what can't hold an element that starts."""
+        ended = _traits(name)[1]
+        if ended:
+            self._cut(min(self.innermost(*e) for e in ended))
+
+    def start(self, name: str) -> None:
+        for kind in _traits(name)[0]:
+            self.places[kind].append(len(self.names))
+        self.names.append(name)
+
+    def end(self, name: str) -> None:
+        kinds, _, shield = _traits(name)
+        self._cut(self.innermost(kinds[0], shield))
+
+
 def pieces(page: str) -> Iterator[Piece]:
     """``(kind, text, words)`` of a page in order: a tag's name, or the text below a block element."""
     at, block = 0, ""
-    skip, depth = "", 0
+    elements, skip = _OpenElements(), -1  # the depth of an element whose content is left out
+    endless: set[str] = set()
     end = len(page)
     while at < end:
         match = _TAG.search(page, at)
         stop = match.start() if match else end
-        if stop > at and not skip:
+        if stop > at and skip < 0:
             text = page[at:stop]
             yield f"word {block}", text, len(text.split())
         if not match:
@@ -68,21 +150,36 @@ def pieces(page: str) -> Iterator[Piece]:
         closing, name, attributes = match.group(1), (match.group(2) or "").lower(), match.group(3) or ""
         if not name:
             continue
-        if skip:
-            if name == skip:
-                depth += -1 if closing else 1
-            if depth and not (name in ARTICLE and not closing) and name != "body":
+        holds = not closing and name not in VOID and not attributes.endswith("/")
+        if holds and name in RAW:
+            over = None if name in endless else re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            if over:
+                at = over.end()
+            elif skip < 0:
+                at = end
+            else:
+                endless.add(name)
+            if skip < 0:
+                yield name, "", 0
+            continue
+        if closing:
+            own = skip >= 0 and name in FORMATTING and name == elements.names[skip] and elements.places[name][-1] == skip
+            elements.end(name)
+            own = own or len(elements.names) == skip
+        else:
+            own = False
+            elements.make_way(name)
+        over = own or len(elements.names) <= skip or name == "body" or (name in ARTICLE and not closing)
+        if holds:
+            elements.start(name)
+        if skip >= 0:
+            if not over:
                 continue
-            skip = ""
-            if closing:
+            skip = -1
+            if own:
                 continue
-        if not closing and name in RAW and not attributes.endswith("/"):
-            over = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = over.end() if over else end
-            yield name, "", 0
-            continue
-        if not closing and _aside(name, attributes) and not attributes.endswith("/"):
-            skip, depth = name, 1
+        if holds and _aside(name, attributes):
+            skip = len(elements.names) - 1
             yield name, "", 0
             continue
         if name not in INLINE:
