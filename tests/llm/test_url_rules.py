@@ -4,7 +4,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from waveshape.llm.queries import BLOCKED_HOSTS, SITE_RULES
+from waveshape.llm.block_list import BLOCKED_PATHS
+from waveshape.llm.queries import BLOCKED_HOSTS, SITE_RULES, page_verdicts
 from waveshape.llm.url_rules import GlobAutomaton, judge_urls
 from waveshape.llm.words import text_buffer
 
@@ -43,6 +44,24 @@ def test_same_as_checking_rule_by_rule(spark, small):
     assert judge_urls(rows.limit(0), SITE_RULES).collect() == []
 
 
+def test_kinds_of_sites_by_host_and_path(spark, tmp_path):
+    """The addresses are made up for the test."""
+    block = [
+        "bestbets.net", "megabets.net", "poker-room.net", "adultvideos.net", "pillshop.net", "my.Casino", "x.xxx", "www.free-slots.co.uk",
+        "buycialis.net", "ads.shop.net", "adserver7.net", "spamlinks.net", "link-farm.net", "hot-sex.net", "xxx-films.net", "a.net/Online_Casino/1",
+        "a.net/blog/buy-viagra", "a.net/x/porn", "a.net/adclick?x=1", "a.net/xxx", "payday-loans.net",
+    ]
+    allow = [
+        "alphabets.net", "specialist.net", "essex.net", "adulteducation.net", "pillow.net", "timeslots.net", "spamhaus.net", "loads.net", "uploads.net",
+        "threads.net", "a.net/casino", "a.net/news?q=online-casino", "a.net/poker.net", "pornic.net", "a.net/uploads/1", "a.net/downloads", "tibet.net",
+    ]
+    rows = [(k, f"https://{address}") for k, address in enumerate(block + allow)]
+    spark.createDataFrame(rows, "page_id long, url string").selectExpr("*", "'' AS html").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.verdict for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert [a for k, a in enumerate(block + allow) if got[k] != ("block" if k < len(block) else "allow")] == []
+    assert {r.category for r in BLOCKED_HOSTS} == {r.category for r in BLOCKED_PATHS}
+
+
 def test_globs_over_many_words_match_like_fnmatch():
     pick = random.Random(2)
     globs = ["".join(pick.choice("aab*") for _ in range(pick.randrange(9))) for _ in range(300)]

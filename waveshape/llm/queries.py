@@ -19,6 +19,7 @@ from waveshape.llm import (
     url_rules,
     warc,
 )
+from waveshape.llm.block_list import BLOCKED_HOSTS, BLOCKED_PATHS
 from waveshape.llm.storage import corpus_table
 from waveshape.session import fresh_dir
 
@@ -30,8 +31,6 @@ SITE_RULES = (
     url_rules.UrlRule("allow", "com", "/fr/"),
     url_rules.UrlRule("block", "com", "/de/"),
 )
-#: Host names of gambling, adult, pharmacy, spam and tracking sites.
-BLOCKED_HOSTS = tuple(f"*{word}*{url_rules.HOST_END}*" for word in ("casino", "-bets", "adult-", "-pills", "spam-", "ads-track"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -90,7 +89,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed."""
-    return url_rules.judge_urls(corpus_table(spark, folder, "pages"), SITE_RULES, BLOCKED_HOSTS)
+    return url_rules.judge_urls(corpus_table(spark, folder, "pages"), SITE_RULES, BLOCKED_HOSTS + BLOCKED_PATHS)
 
 
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:

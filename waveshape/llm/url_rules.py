@@ -1,6 +1,7 @@
 """Allow and block rules for URLs, matched by one bit-parallel automaton.
 
-Every rule is a glob: ``*`` stands for any run of characters.  The literals
+Every rule is a glob: ``*`` stands for any run of characters, and in block
+rules ``^`` for a word boundary.  The literals
 of all globs are laid side by side as bits of a few 64-bit words.  A step
 reads one character and advances every glob at once by a shift and two masks
 (Shift-And).  URLs of a batch advance together, so a step is a handful of
@@ -21,6 +22,8 @@ from waveshape.llm.words import text_buffer
 
 #: Ends the host within the matched string, so that no wildcard for host names reaches into a path.
 HOST_END = "\0"
+#: What ``^`` stands for, besides the start of the string: ASCII signs, but not the host's end.
+_BOUNDARY = [b for b in range(1, 128) if not chr(b).isalnum()]
 
 
 @dataclass(frozen=True)
@@ -39,25 +42,50 @@ class UrlRule:
         return [f"{prefix}{self.host}{HOST_END}{self.path}*" for prefix in ("", "*.")]
 
 
+@dataclass(frozen=True)
+class BlockRule:
+    """A term that blocks an address if its ``part`` (``host`` or ``path``) holds it and none of the ``spared`` terms.
+
+    ``^`` in a term is a word boundary: a sign, or either end of a host.  Case
+    makes no difference.
+    """
+
+    category: str
+    part: str
+    term: str
+    spared: tuple[str, ...] = ()
+
+    def globs(self, term: str) -> list[str]:
+        ends = [term[:-1], f"{term}*"] if term.endswith("^") else [f"{term}*"]
+        if self.part == "host":
+            return [f"*{end}{HOST_END}*" for end in ends]
+        return [f"*{HOST_END}*{end}" for end in ends]
+
+
 class GlobAutomaton:
     """Globs packed in words of 64 bits; bit j of a glob says that its first j literals are matched."""
 
-    def __init__(self, globs: Sequence[str]):
-        literals = [[part.encode() for part in glob.split("*")] for glob in globs]
+    def __init__(self, globs: Sequence[str], loose: Sequence[str] = ()):
+        """``loose`` globs come after the others, ignore ASCII case and know ``^``."""
+        literals = [[part.encode() for part in glob.split("*")] for glob in (*globs, *loose)]
         sizes = [sum(map(len, parts)) + 1 for parts in literals]
         self.words = max(1, -(-sum(sizes) // 64))
         bits = self.words * 64
         steps, stays = np.zeros((256, bits), bool), np.zeros(bits, bool)
-        start, self.ends = np.zeros(bits, bool), np.empty(len(globs), np.int64)
+        start, self.ends = np.zeros(bits, bool), np.empty(len(literals), np.int64)
         at = 0
         for k, parts in enumerate(literals):
             start[at] = True
+            if k >= len(globs) and parts[0] == b"" and parts[1:] and parts[1].startswith(b"^"):
+                start[at + 1] = True  # the string's start is a boundary too
             for n, part in enumerate(parts):
                 if n:
                     stays[at] = True
                 for byte in part:
                     at += 1
                     steps[byte, at] = True
+                    if k >= len(globs):
+                        steps[_BOUNDARY if byte == ord("^") else [*bytes([byte]).lower(), *bytes([byte]).upper()], at] = True
             self.ends[k] = at
             at += 1
         pack = lambda table: np.packbits(table, axis=-1, bitorder="little").view("<u8")
@@ -92,8 +120,15 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\A.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _judge(rules: Sequence[UrlRule], blocked: Sequence[str]) -> Callable:
-    automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs()] + list(blocked))
+def _judge(rules: Sequence[UrlRule], blocked: Sequence[BlockRule]) -> Callable:
+    loose, listed_at = [], []
+    for rule in blocked:
+        bounds = [2 * len(rules) + len(loose)]
+        for terms in ((rule.term,), rule.spared):
+            loose += [glob for term in terms for glob in rule.globs(term)]
+            bounds.append(2 * len(rules) + len(loose))
+        listed_at.append(bounds)
+    automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs()], loose)
     order = sorted(range(len(rules)), key=lambda k: len(rules[k].name))
     names = np.array([rule.name for rule in rules] + [None], object)
     verdicts = np.array([rule.verdict for rule in rules] + [None], object)
@@ -104,8 +139,10 @@ def _judge(rules: Sequence[UrlRule], blocked: Sequence[str]) -> Callable:
             chosen = np.full(batch.num_rows, len(rules))
             for k in order:  # the longest rule is set last
                 chosen[found[:, 2 * k] | found[:, 2 * k + 1]] = k
-            listed = np.where(found[:, 2 * len(rules) :].any(axis=1), "block", "allow")
-            verdict = np.where(chosen < len(rules), verdicts[chosen], listed)
+            listed = np.zeros(batch.num_rows, bool)
+            for term, spared, end in listed_at:
+                listed |= found[:, term:spared].any(axis=1) & ~found[:, spared:end].any(axis=1)
+            verdict = np.where(chosen < len(rules), verdicts[chosen], np.where(listed, "block", "allow"))
             columns = [c for name, c in zip(batch.schema.names, batch.columns) if name != "address"]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(names[chosen], pa.string()), pa.array(verdict, pa.string())],
@@ -118,7 +155,7 @@ def _judge(rules: Sequence[UrlRule], blocked: Sequence[str]) -> Callable:
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
-    blocked: Sequence[str] = (),
+    blocked: Sequence[BlockRule] = (),
     id_column: str = "page_id",
     url_column: str = "url",
 ) -> DataFrame:
@@ -126,8 +163,7 @@ def judge_urls(
 
     The longest rule that fits decides (of equally long ones, the last
     given) and is named in ``rule``.  Where none fits, a URL is blocked if any
-    ``blocked`` glob matches its host, the host's end (``HOST_END``) and its
-    path, and allowed otherwise.  A URL that is null or has no ``://`` has an
+    ``blocked`` rule holds for its host or path, and allowed otherwise.  A URL that is null or has no ``://`` has an
     empty host and path.  Rows are independent: ids may be null or repeat, and
     other columns are ignored.
     """
