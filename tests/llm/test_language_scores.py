@@ -40,7 +40,7 @@ def brute_force(rows, order):
     return out
 
 
-@pytest.mark.parametrize("order", [1, 2])
+@pytest.mark.parametrize("order", [1, 2, 3])
 def test_equals_reading_word_by_word(spark, monkeypatch, order):
     monkeypatch.setattr(language_scores, "GROUP_BYTES", 3000)
     texts = odd_texts()[:-2] + [" ".join(words(k % 30, 60, 80)) for k in range(90)]
@@ -60,6 +60,13 @@ def test_context_helps_on_held_out_documents(spark, data_root):
     assert total[0] > total[1] * 0.97
 
 
+def test_familiar_pairs_in_a_new_order_score_lower(spark):
+    texts = ["red fox runs", "old fox sleeps"] * 20 + ["red fox sleeps"]
+    got = {r.doc_id: r for r in score_texts(documents(spark, texts), F.col("doc_id") < 40).collect()}
+    assert got[40].base_score == pytest.approx(got[0].base_score)
+    assert got[40].score < got[0].score - 0.3
+
+
 def test_nothing_to_learn_from_and_no_rows(spark):
     rows = documents(spark, ["a b", None])
     got = score_texts(rows, F.lit(None).cast("boolean")).collect()

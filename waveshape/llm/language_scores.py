@@ -1,10 +1,12 @@
 """Log-probabilities of texts under a smoothed n-gram model of the same corpus.
 
 The model is a weighted backoff automaton.  Every n-gram seen in training is a
-state.  From a state, an arc reads the next word with the share of times that
-it followed there; a failure arc, whose weight falls slowly with the state's
-count, leads to the shorter context, down to single words.  Reading a text
-from left to right carries the state along and adds up log-probabilities.
+state.  From a state, an arc reads each word that followed there in training.
+Where the next word never did, a failure arc, whose weight falls slowly with
+the state's count, leads to the shorter context, down to single words.  An
+arc's weight mixes the share of times that its word followed with what the
+failure arc would give, so that all words together have probability 1.
+Reading a text from left to right adds up log-probabilities.
 
 The whole automaton grows with the corpus and fits no single machine.
 Documents are therefore dealt into groups of bounded size.  Each group asks
@@ -26,7 +28,7 @@ from waveshape.llm.storage import stored
 from waveshape.llm.words import SPACED, hash_words, mix
 
 #: Bytes of text in a group of documents.
-GROUP_BYTES = 6 << 20
+GROUP_BYTES = 4 << 20
 #: Added to every word's count, one unseen word included.
 ADDED = 0.1
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -76,6 +78,15 @@ def _unpacked(data: bytes, count: int) -> np.ndarray:
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on: small numbers then compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _distinct(keys: list[np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys of all scored positions, the number of each, and which positions are scored."""
     scored = np.ones(starts[-1], bool)
@@ -97,7 +108,7 @@ def _asker(order: int, ranges: int) -> Callable:
             "range": pa.array([k for k, _, _ in parts], pa.int32()),
             "part": pa.array([group.column("part")[0].as_py()] * len(parts), pa.int32()),
             "keys": pa.array([_packed(found[a:b]) for _, a, b in parts], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for _, a, b in parts], pa.binary()),
+            "counts": pa.array([_planes(counts[a:b]) for _, a, b in parts], pa.binary()),
         })
 
     return ask
@@ -105,13 +116,13 @@ def _asker(order: int, ranges: int) -> Callable:
 
 def _answer(group: pa.Table) -> pa.Table:
     """Total counts for each asking group, and a row of the range's distinct words and their occurrences."""
-    counts = [np.frombuffer(c.as_py(), "<u4") for c in group.column("counts")]
+    counts = [_from_planes(c.as_py(), "<u4") for c in group.column("counts")]
     keys = [_unpacked(k.as_py(), len(c)) for k, c in zip(group.column("keys"), counts)]
     found, number = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(number, np.concatenate(counts), len(found)).astype("<u8")
     words = totals[(found & np.uint64(1)).astype(bool)]
     ends = np.cumsum([len(k) for k in keys])
-    answers = [totals[number[e - len(k) : e]].tobytes() for e, k in zip(ends, keys)]
+    answers = [_planes(totals[number[e - len(k) : e]]) for e, k in zip(ends, keys)]
     n = len(answers)
     return pa.table({
         "range": pa.array([group.column("range")[0].as_py()] * (n + 1), pa.int32()),
@@ -127,7 +138,7 @@ def _scorer(order: int, words: int, tokens: int) -> Callable:
         keys, starts = read_tokens(texts.column("text"), order)
         found, number, scored = _distinct(keys, starts)
         ranked = answers.sort_by("range").column("totals")
-        totals = np.concatenate([np.frombuffer(t.as_py(), "<u8") for t in ranked]).astype(np.float64)
+        totals = np.concatenate([_from_planes(t.as_py(), "<u8") for t in ranked]).astype(np.float64)
         assert len(totals) == len(found)
         totals[found == 0] = 0
         seen = np.zeros((order, len(scored)))
@@ -138,7 +149,7 @@ def _scorer(order: int, words: int, tokens: int) -> Callable:
         for n in range(1, order):
             context = np.concatenate(([0], seen[n - 1, :-1]))
             leave = failure_weight(context)
-            chance = (1 - leave) * seen[n] / np.maximum(context, 1) + leave * chance
+            chance = (1 - leave) * seen[n] / np.maximum(context, 1) + leave * chance  # an unseen n-gram leaves the failure arc alone
         total = lambda values: np.add.reduceat(np.where(scored, values, 0), starts[:-1])
         return pa.table({
             "id": texts.column("id"),
@@ -151,7 +162,7 @@ def _scorer(order: int, words: int, tokens: int) -> Callable:
     return score
 
 
-def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 2) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 3) -> DataFrame:
     """Log10-probabilities of all whole texts, learnt from the rows where ``training`` holds.
 
     Tokens are runs of anything but ASCII white space, with A-Z lower-cased,
