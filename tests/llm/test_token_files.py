@@ -52,6 +52,21 @@ def test_round_trip_in_order_over_several_files(spark, small, monkeypatch):
     assert found == [want[7]]
 
 
+def test_dictionary_learns_from_whole_texts(spark):
+    text = " ".join(["early"] * 9000 + ["middle"] * 9000 + ["late"] * 9000)
+    docs = documents(spark, [text]).select(F.col("doc_id").alias("id"), "text")
+    dictionary = token_files.train_dictionary(docs, tokenizer_file("byte_bpe_50k.json").decode())
+    for ids in reference([" early early", " middle middle", " late late"]):
+        assert np.array(ids, "<u4").tobytes() in dictionary
+
+
+def test_slices_lie_all_over_a_document():
+    for n in (0, 1, 4096, 4097, 5000, 1_000_003):
+        got = token_files.spread_slices(np.arange(n, dtype=np.uint32))
+        assert len(got) == min(n, 4096) and (np.diff(got.astype(np.int64)) > 0).all()
+        assert n <= 4096 or np.array_equal(np.unique(got.astype(np.int64) * 16 // n), np.arange(16))
+
+
 def test_no_rows(spark):
     docs = documents(spark, []).select(F.col("doc_id").alias("id"), "text")
     definition = tokenizer_file("byte_bpe_50k.json").decode()

@@ -141,20 +141,32 @@ def encoder(definition: str) -> UnitEncoder:
     return _encoders[key]
 
 
+def spread_slices(ids: np.ndarray, slices: int = 16, size: int = 256) -> np.ndarray:
+    """Slices from all over a document's ids, one at a hashed position in each of ``slices`` equal stretches; short ones whole."""
+    if len(ids) <= slices * size:
+        return ids
+    edges = np.linspace(0, len(ids), slices + 1).astype(np.int64)
+    room = (np.diff(edges) - size + 1).astype(np.uint64)
+    chance = mix(np.arange(slices, dtype=np.uint64) + np.uint64(zlib.crc32(ids.tobytes()) * slices))
+    starts = edges[:-1] + (chance % room).astype(np.int64)
+    return ids[(starts[:, None] + np.arange(size)).ravel()]
+
+
 def train_dictionary(documents: DataFrame, definition: str, sample: int = 1000, size: int = 64 << 10) -> bytes:
-    """A zstandard dictionary for serialised ids, from about ``sample`` documents' first 4,096 ids.
+    """A zstandard dictionary for serialised ids, from up to 4,096 ids all over each of about ``sample`` documents.
 
     The sample bounds the training alone; every document is written whole.
     """
     count = documents.count()
     threshold = 1_000_003 * min(1.0, sample / max(1, count))
-    picked = documents.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < threshold).select(F.substring("text", 1, 16384).alias("text"))
+    picked = documents.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < threshold).select("text")
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bounds = encoder(definition).encode(batch.column("text"))
-            parts = [ids[a : min(b, a + 4096)].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["ids"])
+            for part in text_slices(batch, "text", SLICE_BYTES):
+                ids, bounds = encoder(definition).encode(part.column("text"))
+                rows = [spread_slices(ids[a:b]).astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["ids"])
 
     rows = sorted(bytes(row.ids) for row in picked.mapInArrow(serialise, "ids binary").collect() if row.ids)
     try:
