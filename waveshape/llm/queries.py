@@ -18,9 +18,10 @@ from waveshape.llm import (
     token_files,
     url_rules,
     warc,
+    whitening,
 )
 from waveshape.llm.block_list import BLOCKED_HOSTS, BLOCKED_PATHS
-from waveshape.llm.storage import corpus_table
+from waveshape.llm.storage import corpus_table, stored
 from waveshape.session import fresh_dir
 
 #: Sites and sections with a fixed verdict; the longest that fits decides.
@@ -127,3 +128,23 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _remainder("doc_id", 10) == 0
     scored = language_scores.score_texts(documents, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """A row per embedding and component: the embedding on a grid of 1/64, whitened."""
+    rows = corpus_table(spark, folder, "embeddings").where(whitening.usable("embedding"))
+    on_grid = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")).cast("long") + 1_000_000)
+    rows = rows.select("vec_id", on_grid.alias("x"))
+    model = whitening.learn_whitening(rows, "x", components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    sums = rows.agg(*(F.coalesce(F.sum(F.get("x", F.lit(i))), F.lit(0)) for i in range(len(model.centre)))).first()
+    away = F.zip_with("x", F.array(*(F.lit(s).cast("long") for s in sums)), lambda x, s: model.count * F.coalesce(x, F.lit(0)) - s)
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    whitened = stored(whitening.whiten(rows.withColumn("deviation", deviation), "x", model).drop("x"), "whitened")
+    error = whitening.identity_error(whitened, "whitened")
+    shares = F.array(*(F.lit(float(v / model.total)) for v in model.variances))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened")).select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("k")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
