@@ -15,6 +15,7 @@ from waveshape.llm import (
     language_scores,
     main_text,
     near_duplicates,
+    quality,
     token_files,
     url_rules,
     warc,
@@ -130,6 +131,15 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def document_quality(spark: SparkSession, folder: str, least: float = 0.7) -> DataFrame:
+    """A quality score for each document, learnt from three quarters of the labelled ones."""
+    measured = stored(quality.with_statistics(corpus_table(spark, folder, "documents")), "statistics")
+    held_out = _remainder("doc_id", 4) == 2
+    labelled = measured.where(~held_out).join(corpus_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    scored = quality.score_quality(measured, quality.learn_quality(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
 def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
     """A row per embedding and component: the embedding on a grid of 1/64, whitened."""
     rows = corpus_table(spark, folder, "embeddings").where(whitening.usable("embedding"))
