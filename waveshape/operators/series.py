@@ -8,6 +8,8 @@ so no report gathers a whole series into one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from waveshape.functions.timeparts import utc_day
 from waveshape.operators import codebook as cb
 from waveshape.operators.frames import with_shape
 from waveshape.operators.ordered import with_successor
+from waveshape.operators.quantiles import exact_percentile
 
 
 def score_series_frames(frames: DataFrame, codebook: DataFrame, width: int = WIDTH,
@@ -37,14 +40,18 @@ def series_shapes(scored: DataFrame) -> DataFrame:
     return scored.select("series_id", "frame_id", "status", "norm", "cluster", "dist2")
 
 
-def residual_scores(scored: DataFrame) -> DataFrame:
-    """``residual = norm * sqrt(dist2)``, the length of ``tapered - recon``; 0 for flat frames."""
+def residual_scores(scored: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """``residual = norm * sqrt(dist2)``, the length of ``tapered - recon``; 0 for flat frames.
+
+    ``extra`` names further columns to keep.
+    """
     rel = F.sqrt(F.greatest(F.col("dist2"), F.lit(0.0)))
     return scored.select(
         "series_id",
         "frame_id",
         F.when(F.col("status") == "flat", F.lit(0.0)).otherwise(F.col("norm") * rel).alias("residual"),
         F.when(F.col("status") == "flat", F.lit(None).cast("double")).otherwise(rel).alias("rel_residual"),
+        *(extra or []),
     )
 
 
@@ -59,6 +66,20 @@ def residual_threshold(residuals: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def residual_alerts(residuals: DataFrame, keep: Callable[[DataFrame], DataFrame], percent: int = 99) -> DataFrame:
+    """Frames whose ``rel_residual`` exceeds their series' exact percentile, with that threshold.
+
+    At most ``100 - percent`` % of a series' frames are flagged.  ``residuals`` has
+    ``series_id, frame_id, start_at, rel_residual`` and is read several times; ``keep``
+    stores small tables between the turns of the percentile search.
+    """
+    usable = residuals.filter(F.col("rel_residual").isNotNull() & ~F.isnan("rel_residual"))
+    thresholds = exact_percentile(usable, "series_id", "rel_residual", percent, keep).withColumnRenamed("percentile", "threshold")
+    return usable.join(thresholds, "series_id").filter(F.col("rel_residual") > F.col("threshold")).select(
+        "series_id", "frame_id", "start_at", "rel_residual", "threshold"
+    )
+
+
 def worst_frames(scored: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` frames of each series with the largest ``rel_residual`` (ties to smaller frame_id).
 

@@ -254,6 +254,30 @@ SELECT series_id, frame_id,
        CASE WHEN status = 'flat' THEN NULL ELSE sqrt(greatest(dist2, 0.0)) END AS rel_residual
 FROM scored"""
 
+RESIDUAL_ALERTS = "WITH " + _SERIES_SHAPES + """,
+ranked AS (
+  SELECT series_id, frame_id, start_at, sqrt(greatest(dist2, 0.0)) AS rel_residual,
+         row_number() OVER (PARTITION BY series_id ORDER BY dist2) AS k, count(*) OVER (PARTITION BY series_id) AS n
+  FROM scored WHERE status = 'ok'
+),
+limits AS (SELECT series_id, rel_residual AS threshold FROM ranked WHERE k = (99 * n + 99) // 100)
+SELECT series_id, frame_id, start_at, rel_residual, threshold
+FROM ranked JOIN limits USING (series_id) WHERE rel_residual > threshold"""
+
+HEART_BEATS = "WITH " + _CURRENT_SAMPLES + """,
+usable AS (SELECT * FROM current WHERE abs(value) < 3.3),
+levels AS (SELECT series_id, min(value) + 0.65 * (max(value) - min(value)) AS level FROM usable GROUP BY series_id),
+high AS (SELECT u.* FROM usable u JOIN levels l USING (series_id) WHERE value > level),
+beats AS (
+  SELECT * FROM high h WHERE NOT EXISTS (
+    SELECT 1 FROM high o
+    WHERE o.series_id = h.series_id AND abs(epoch_us(o.recorded_at) - epoch_us(h.recorded_at)) <= 200000
+      AND (o.value > h.value OR (o.value = h.value AND o.sample_idx < h.sample_idx)))
+)
+SELECT series_id, sample_idx, recorded_at, value,
+       (epoch_us(recorded_at) - lag(epoch_us(recorded_at)) OVER (PARTITION BY series_id ORDER BY recorded_at)) / 1000.0 AS rr_ms
+FROM beats"""
+
 WORST_FRAMES = "WITH " + _SERIES_SHAPES + """,
 ranked AS (
   SELECT series_id, frame_id, cluster, sqrt(greatest(dist2, 0.0)) AS rel_residual,

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waveshape import DEFAULT_CODEBOOK, WIDTH
+from waveshape.operators import beats, samples, series
 from waveshape.operators import codebook as cb
-from waveshape.operators import samples, series
 from waveshape.session import fresh_dir
 from waveshape.sources.tables import read_table, write_and_read
 
@@ -59,6 +59,19 @@ def residual_threshold(spark: SparkSession, folder: str, codebook: str = DEFAULT
     return series.residual_threshold(series.residual_scores(scored_series(spark, folder, codebook)))
 
 
+def residual_alerts(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODEBOOK, percent: int = 99) -> DataFrame:
+    """Frames that their nearest shape redraws worse than 99 % of the series' frames."""
+    scored = scored_series(spark, folder, codebook)
+    scores = series.residual_scores(scored, ["start_at"]).drop("residual")
+    kept = write_and_read(scores, fresh_dir(spark, "residuals"))
+    return series.residual_alerts(kept, lambda frame: write_and_read(frame, fresh_dir(spark, "ranges")), percent)
+
+
+def heart_beats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every heartbeat of every series and the time since the one before."""
+    return beats.heart_beats(write_and_read(samples.sample_latest(_raw(spark, folder)), fresh_dir(spark, "current")))
+
+
 def worst_frames(spark: SparkSession, folder: str, codebook: str = DEFAULT_CODEBOOK, k: int = 10) -> DataFrame:
     return series.worst_frames(scored_series(spark, folder, codebook), k)
 
