@@ -8,11 +8,13 @@ arc's weight mixes the share of times that its word followed with what the
 failure arc would give, so that all words together have probability 1.
 Reading a text from left to right adds up log-probabilities.
 
-The whole automaton grows with the corpus and fits no single machine.
-Documents are therefore dealt into groups of bounded size.  Each group asks
-for the counts of just the n-grams that it contains; counts are summed by hash
-range; and each group then builds its own part of the automaton and reads its
-texts.
+The state after each word is just the longest known n-gram that ends there, so
+the arcs are never stored: their weights come from the n-grams' counts, for all
+positions of many texts at once, from the failure arcs of single words up.
+
+The counts grow with the corpus and fit no single machine.  Documents are
+therefore dealt into groups of bounded size.  Each group asks for the counts of
+just the n-grams that it contains, and counts are summed by hash range.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ from waveshape.llm.words import SPACED, hash_words, mix
 GROUP_BYTES = 4 << 20
 #: Added to every word's count, one unseen word included.
 ADDED = 0.1
+#: Groups for each hash range of counts: ranges hold more n-grams than groups, so that fewer rows pass between them.
+GROUPS_PER_RANGE = 4
+_WORD = np.uint64(1 << 63)
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -39,12 +44,17 @@ def failure_weight(count: np.ndarray) -> np.ndarray:
     return np.where(count > 0, 0.9 * np.maximum(count, 1) ** -0.1, 1.0)
 
 
-def read_tokens(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+def key_bits(size: int) -> int:
+    """Bits in the key of a longer n-gram of a corpus of ``size`` bytes: one in a million shares its key with another."""
+    return max(40, min(60, int(size).bit_length() + 18))
+
+
+def read_tokens(texts: pa.Array, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the n-grams that end at each position, for n from 1 to ``order``.
 
     Each text lies between two end marks; the first is only a context.  Also
-    returns where each text begins.  Keys of single words are odd, longer
-    n-grams even, and 0 stands for one that would begin before its text.
+    returns where each text begins.  Single words have 63 bits and the highest one
+    set, longer n-grams ``bits``, and 0 stands for one that would begin before its text.
     """
     words = hash_words(texts, SPACED)
     starts = words.bounds + 2 * np.arange(len(words.bounds))
@@ -53,18 +63,25 @@ def read_tokens(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarr
     inner[starts[:-1]] = inner[starts[1:] - 1] = False
     tokens[inner] = words.hashes
     place = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
-    keys, gram = [tokens | np.uint64(1)], tokens
+    keys, gram = [tokens | _WORD], tokens
     for n in range(2, order + 1):
         gram = np.concatenate((np.zeros(1, np.uint64), mix(gram[:-1] * np.uint64(3) + tokens[1:])))
-        keys.append(np.where(place >= n - 1, gram & ~np.uint64(1), np.uint64(0)))
+        keys.append(np.where(place >= n - 1, gram >> np.uint64(64 - bits), np.uint64(0)))
     return keys, starts
 
 
+def _ranges(keys: np.ndarray, ranges: int, bits: int) -> np.ndarray:
+    """The hash range of each key: the first half of them for longer n-grams, the others for words."""
+    word = keys >= _WORD
+    high = np.where(word, (keys << np.uint64(1)) >> np.uint64(32), keys >> np.uint64(bits - 32))
+    return (high * np.uint64(ranges) >> np.uint64(32)) + np.where(word, np.uint64(ranges), np.uint64(0))
+
+
 def _packed(keys: np.ndarray) -> bytes:
-    """Sorted keys as their differences, in 6 bytes each if these suffice."""
-    steps = np.diff(keys, prepend=np.uint64(0))
-    short = len(steps) < 2 or int(steps[1:].max()) < 1 << 48
-    return keys[:1].tobytes() + (steps[1:].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : 6 if short else 8].tobytes())
+    """Sorted keys as their differences, in as few bytes each as the largest one needs."""
+    steps = np.diff(keys)
+    width = -(-int(steps.max()).bit_length() // 8) if len(steps) else 0
+    return keys[:1].tobytes() + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
 def _unpacked(data: bytes, count: int) -> np.ndarray:
@@ -95,14 +112,14 @@ def _distinct(keys: list[np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, n
     return found, number, scored
 
 
-def _asker(order: int, ranges: int) -> Callable:
+def _asker(order: int, ranges: int, bits: int) -> Callable:
     def ask(group: pa.Table) -> pa.Table:
         """A row per hash range with the group's distinct n-grams and their counts in training texts."""
-        keys, starts = read_tokens(group.column("text"), order)
+        keys, starts = read_tokens(group.column("text"), order, bits)
         found, number, scored = _distinct(keys, starts)
         training = np.repeat(group.column("training").to_numpy().astype(bool), np.diff(starts))[scored]
         counts = np.bincount(number[np.tile(training, order)], minlength=len(found)).astype("<u4")
-        bounds = np.searchsorted((found >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+        bounds = np.searchsorted(_ranges(found, ranges, bits), np.arange(2 * ranges + 1))
         parts = [(k, a, b) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
         return pa.table({
             "range": pa.array([k for k, _, _ in parts], pa.int32()),
@@ -120,7 +137,7 @@ def _answer(group: pa.Table) -> pa.Table:
     keys = [_unpacked(k.as_py(), len(c)) for k, c in zip(group.column("keys"), counts)]
     found, number = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(number, np.concatenate(counts), len(found)).astype("<u8")
-    words = totals[(found & np.uint64(1)).astype(bool)]
+    words = totals[found >= _WORD]
     ends = np.cumsum([len(k) for k in keys])
     answers = [_planes(totals[number[e - len(k) : e]]) for e, k in zip(ends, keys)]
     n = len(answers)
@@ -133,9 +150,9 @@ def _answer(group: pa.Table) -> pa.Table:
     })
 
 
-def _scorer(order: int, words: int, tokens: int) -> Callable:
+def _scorer(order: int, bits: int, words: int, tokens: int) -> Callable:
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, starts = read_tokens(texts.column("text"), order)
+        keys, starts = read_tokens(texts.column("text"), order, bits)
         found, number, scored = _distinct(keys, starts)
         ranked = answers.sort_by("range").column("totals")
         totals = np.concatenate([_from_planes(t.as_py(), "<u8") for t in ranked]).astype(np.float64)
@@ -143,7 +160,7 @@ def _scorer(order: int, words: int, tokens: int) -> Callable:
         totals[found == 0] = 0
         seen = np.zeros((order, len(scored)))
         seen[:, scored] = totals[number].reshape(order, -1)
-        seen[0, starts[:-1]] = totals[np.searchsorted(found, _END | np.uint64(1))]  # texts begin behind an end mark
+        seen[0, starts[:-1]] = totals[np.searchsorted(found, _END | _WORD)]  # texts begin behind an end mark
         base = (seen[0] + ADDED) / (tokens + ADDED * (words + 1))
         chance = base
         for n in range(1, order):
@@ -179,9 +196,10 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     )
     size = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     parts = max(1, -(-size // GROUP_BYTES))
+    bits = key_bits(size)
     rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("int"))
     asked = rows.select("part", "text", "training").groupBy("part").applyInArrow(
-        _asker(order, parts), "range int, part int, keys binary, counts binary"
+        _asker(order, max(1, parts // GROUPS_PER_RANGE), bits), "range int, part int, keys binary, counts binary"
     )
     answers = stored(
         asked.groupBy("range").applyInArrow(_answer, "range int, part int, totals binary, words long, tokens long"), "ngram-counts"
@@ -191,7 +209,7 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     scored = (
         rows.select("part", "id", "text").groupBy("part")
         .cogroup(answers.where("part >= 0").select("part", "range", "totals").groupBy("part"))
-        .applyInArrow(_scorer(order, words, tokens), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+        .applyInArrow(_scorer(order, bits, words, tokens), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     )
     return scored.select(
         F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
