@@ -37,7 +37,7 @@ def test_round_trip_in_order_over_several_files(spark, small, monkeypatch):
     dictionary = token_files.train_dictionary(docs, definition)
     path = fresh_dir(spark, "test")
     token_files.write_token_files(docs, path, definition, dictionary)
-    got = sorted(token_files.read_token_files(spark, path, dictionary, "ids array<long>", lambda ids: (ids.tolist(),)).collect())
+    got = sorted(token_files.read_token_files(spark, path, "ids array<long>", lambda ids: (ids.tolist(),)).collect())
     rows = sorted(docs.collect())
     want = [ids + [0] for ids in reference([r.text for r in rows])]
     assert [r.doc_id for r in got] == [r.id for r in rows]
@@ -73,4 +73,26 @@ def test_no_rows(spark):
     dictionary = token_files.train_dictionary(docs, definition)
     path = fresh_dir(spark, "test")
     token_files.write_token_files(docs, path, definition, dictionary)
-    assert token_files.read_token_files(spark, path, dictionary, "ids_crc32 long", token_files.crc32_of_ids).collect() == []
+    assert token_files.read_token_files(spark, path, "ids_crc32 long", token_files.crc32_of_ids).collect() == []
+
+
+def test_many_files_of_one_task_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_BYTES", 1)
+    docs = documents(spark, ["a b c"[: k % 6] for k in range(1050)] + [None]).select(F.when(F.col("text").isNotNull(), F.col("doc_id")).alias("id"), "text")
+    definition = tokenizer_file("byte_bpe_50k.json").decode()
+    path = fresh_dir(spark, "test")
+    token_files.write_token_files(docs.coalesce(1), path, definition, b"")
+    assert sum(f.startswith("part-") for f in os.listdir(path.removeprefix("file:"))) == 1050
+    got = sorted(token_files.read_token_files(spark, path, "ids_crc32 long", token_files.crc32_of_ids).collect())
+    assert [r.doc_id for r in got] == list(range(1050))
+    assert [r.start for r in got] == np.cumsum([0] + [r.n_tokens for r in got])[:-1].tolist()
+
+
+def test_remembered_units_stay_in_bounds(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 1000)
+    encoder = token_files.UnitEncoder(tokenizer_file("byte_bpe_50k.json").decode())
+    for k in range(20):
+        text = " ".join(f"w{k}x{i}" for i in range(40))
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == reference([text])[0]
+        assert encoder.keys.nbytes < 2000

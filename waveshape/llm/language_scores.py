@@ -34,7 +34,7 @@ GROUP_BYTES = 4 << 20
 #: Added to every word's count, one unseen word included.
 ADDED = 0.1
 #: Groups for each hash range of counts: ranges hold more n-grams than groups, so that fewer rows pass between them.
-GROUPS_PER_RANGE = 4
+GROUPS_PER_RANGE = 2
 _WORD = np.uint64(1 << 63)
 _END = np.uint64(0x5851F42D4C957F2D)
 
@@ -121,6 +121,7 @@ def _asker(order: int, ranges: int, bits: int) -> Callable:
         counts = np.bincount(number[np.tile(training, order)], minlength=len(found)).astype("<u4")
         bounds = np.searchsorted(_ranges(found, ranges, bits), np.arange(2 * ranges + 1))
         parts = [(k, a, b) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
+        pa.default_memory_pool().release_unused()  # worker processes live on after their task
         return pa.table({
             "range": pa.array([k for k, _, _ in parts], pa.int32()),
             "part": pa.array([group.column("part")[0].as_py()] * len(parts), pa.int32()),
@@ -141,6 +142,7 @@ def _answer(group: pa.Table) -> pa.Table:
     ends = np.cumsum([len(k) for k in keys])
     answers = [_planes(totals[number[e - len(k) : e]]) for e, k in zip(ends, keys)]
     n = len(answers)
+    pa.default_memory_pool().release_unused()
     return pa.table({
         "range": pa.array([group.column("range")[0].as_py()] * (n + 1), pa.int32()),
         "part": pa.array([*group.column("part").to_pylist(), -1], pa.int32()),

@@ -80,7 +80,7 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     dictionary = token_files.train_dictionary(documents, definition)
     path = fresh_dir(spark, "tokens")
     token_files.write_token_files(documents, path, definition, dictionary)
-    return token_files.read_token_files(spark, path, dictionary, "ids_crc32 long", token_files.crc32_of_ids)
+    return token_files.read_token_files(spark, path, "ids_crc32 long", token_files.crc32_of_ids)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

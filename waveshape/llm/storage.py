@@ -23,13 +23,14 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_binary_files(frame: DataFrame, column: str, path: str, folders: tuple[str, ...] = ()) -> None:
+def write_binary_files(frame: DataFrame, column: str, path: str, folders: tuple[str, ...] = (), append: bool = False) -> None:
     """Write each row's binary value as a file of its own, under folders named by other columns.
 
     Spark's text writer copies the bytes unchanged to any storage it can
     reach, and commits a task's files only when the task succeeds.  It ends
-    every file with one zero byte, which readers of these files skip.
+    every file with one zero byte, which readers of these files skip.  With
+    ``append``, the folder may hold other files already.
     """
     writer = frame.select(*folders, frame[column].cast("string").alias("value")).write
-    writer = writer.option("maxRecordsPerFile", 1).option("lineSep", "\0")
+    writer = writer.option("maxRecordsPerFile", 1).option("lineSep", "\0").mode("append" if append else "errorifexists")
     (writer.partitionBy(*folders) if folders else writer).text(path)

@@ -3,6 +3,7 @@
 A file holds documents in ascending order of id.  Every document's ids are
 compressed by themselves with a zstandard dictionary that all files share, so
 a short document can be read without its neighbours and still compresses well.
+The dictionary lies beside the files, in the folder ``_dictionary``.
 
 Layout, little-endian: the 8 bytes ``TOKENS1\\n``; the dictionary's SHA-256;
 counts of documents and of token ids as two 64-bit integers; per document its
@@ -34,8 +35,10 @@ _HEAD = "<8s32sqq"
 _HEAD_SIZE = struct.calcsize(_HEAD)
 #: Compressed bytes after which a file is closed.
 FILE_BYTES = 8 << 20
-#: Distinct text units whose ids a worker remembers.
-REMEMBERED = 2_000_000
+#: Bytes of remembered text units and their ids, beyond which a task starts anew.
+REMEMBERED_BYTES = 24 << 20
+#: Folder of the shared dictionary, which readers of the data files skip.
+DICTIONARY = "_dictionary"
 #: Bytes of text that are encoded at once.
 SLICE_BYTES = 1 << 20
 
@@ -57,7 +60,7 @@ class UnitEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
+        self.forget()
         self.powers = self.inverse = np.ones(1, np.uint64)
 
     def _grow(self, size: int) -> None:
@@ -67,7 +70,8 @@ class UnitEncoder:
             steps[0] = 1
             setattr(self, name, np.cumprod(steps, dtype=np.uint64))
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drops the ids of all units met so far."""
         self.keys = np.empty(0, np.uint64)
         self.places = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
@@ -105,8 +109,8 @@ class UnitEncoder:
         return ids, np.concatenate(([0], ends))[np.searchsorted(cuts[:-1], starts)]
 
     def _learn(self, keys: np.ndarray, first: np.ndarray, data: np.ndarray, cuts: np.ndarray) -> None:
-        if len(self.keys) > REMEMBERED:
-            self._forget()
+        if self.keys.nbytes + self.places.nbytes + self.ids.nbytes + self.bounds.nbytes > REMEMBERED_BYTES:
+            self.forget()
         at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
         fresh = self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)
         if not fresh.any():
@@ -204,9 +208,9 @@ def write_token_files(
 ) -> None:
     """Encode whole texts and write their ids in ascending order of ``id``.
 
-    ``documents`` has ``id`` (not null) and ``text``; a null text is empty.
-    ``definition`` is the content of a tokenizers JSON file.  ``end_id``
-    follows each document's ids.  File names sort in the order of ids.
+    ``documents`` has ``id`` and ``text``; a null text is empty, and rows without an
+    id are left out.  ``definition`` is the content of a tokenizers JSON file.
+    ``end_id`` follows each document's ids.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,11 +227,20 @@ def write_token_files(
                     if shard.size >= FILE_BYTES:
                         yield closed()
                         shard = _Shard(dictionary, [], [])
+        encoder(definition).forget()  # the worker process lives on after its task
+        pa.default_memory_pool().release_unused()
         if shard.frames:
             yield closed()
 
-    ordered = documents.repartitionByRange("id").sortWithinPartitions("id")
-    write_binary_files(ordered.mapInArrow(pack, "content binary"), "content", path)
+    spark = documents.sparkSession
+    write_binary_files(spark.createDataFrame([(bytearray(dictionary),)], "content binary"), "content", f"{path}/{DICTIONARY}")
+    ordered = documents.where("id is not null").repartitionByRange("id").sortWithinPartitions("id")
+    write_binary_files(ordered.mapInArrow(pack, "content binary"), "content", path, append=True)
+
+
+def read_dictionary(spark: SparkSession, path: str) -> bytes:
+    """The dictionary of the token files in a folder."""
+    return bytes(spark.read.format("binaryFile").load(f"{path}/{DICTIONARY}").select("content").where("length(content) > 0").first()[0])[:-1]
 
 
 def read_document(content: bytes, dictionary: bytes, doc_id: int) -> np.ndarray | None:
@@ -254,22 +267,26 @@ def _documents(index: np.ndarray, data: memoryview, dictionary: bytes, start: in
         start = end
 
 
-def read_token_files(spark: SparkSession, path: str, dictionary: bytes, columns: str, derive: Callable[[np.ndarray], tuple]) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, columns: str, derive: Callable[[np.ndarray], tuple]) -> DataFrame:
     """What ``derive`` makes of each document's ids, with ``doc_id``, ``start`` and ``n_tokens``.
 
     ``start`` counts the ids of all documents before it, over all files.
     ``columns`` is the schema of the tuple that ``derive`` returns, such as
     ``"ids array<long>"``.
     """
+    dictionary = read_dictionary(spark, path)
     files = spark.read.format("binaryFile").load(path)
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [struct.unpack(_HEAD, head)[3] for head in batch.column("head").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(counts, pa.int64())], ["path", "n"])
-
-    heads = files.select("path", F.substring("content", 1, _HEAD_SIZE).alias("head")).mapInArrow(totals, "path string, n long")
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
+            found = [struct.unpack(_HEAD + "q", head) for head in batch.column("head").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), pa.array([f[3] for f in found], pa.int64()), pa.array([f[4] for f in found], pa.int64())], ["path", "n", "first_id"]
+            )
+
+    heads = files.select("path", F.substring("content", 1, _HEAD_SIZE + 8).alias("head")).mapInArrow(totals, "path string, n long, first_id long")
+    # A row per file.  Numbers in file names grow longer, so of files with one first id the shorter name comes first.
+    before = Window.orderBy("first_id", F.length("path"), "path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = heads.select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     schema = f"path string, doc_id long, place long, n_tokens long, {columns}"
 
