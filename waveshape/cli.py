@@ -8,6 +8,10 @@ Commands:
   (--bootstrap HOST:PORT | --in-folder PATH --out PATH) --rejects PATH``
 * ``publish --lines PATH --topic NAME (--bootstrap HOST:PORT | --out PATH)``
 * ``ingest-frames --lines PATH --accepted PATH --quarantine PATH``
+* ``retrain --lines PATH --codebook PATH --releases PATH``: releases the new codebook only if it fits better
+* ``replay --lines PATH --codebook PATH --rejects PATH --checkpoint PATH (--bootstrap HOST:PORT | --out PATH)``:
+  sends frame lines through ``--in-topic`` and their results to ``--out-topic``; ``--source-key`` keeps the
+  lines' keys, and ``--fail-on-reject`` stops at the first line that isn't a frame
 
 ``--lines`` names a parquet table of frame lines (``file_name, line_no,
 value``) or, with ``--text``, a folder of frame files.  ``--codebook`` is a
@@ -100,10 +104,31 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("--accepted", required=True)
     ingest.add_argument("--quarantine", required=True)
 
+    retrain = sub.add_parser("retrain")
+    retrain.add_argument("--lines", required=True)
+    retrain.add_argument("--text", action="store_true")
+    retrain.add_argument("--codebook", required=True)
+    retrain.add_argument("--library")
+    retrain.add_argument("--releases", required=True)
+
+    replay = sub.add_parser("replay")
+    replay.add_argument("--lines", required=True)
+    replay.add_argument("--text", action="store_true")
+    replay.add_argument("--codebook", required=True)
+    replay.add_argument("--library")
+    replay.add_argument("--in-topic", default="ecg-replay")
+    replay.add_argument("--out-topic", default="ecg-results")
+    replay.add_argument("--rejects", required=True)
+    replay.add_argument("--checkpoint", required=True)
+    replay.add_argument("--bootstrap")
+    replay.add_argument("--out")
+    replay.add_argument("--source-key", action="store_true")
+    replay.add_argument("--fail-on-reject", action="store_true")
+
     args = parser.parse_args(argv)
     if args.command == "reconstruct-topics" and not args.bootstrap and not (args.in_folder and args.out):
         parser.error("give --bootstrap, or both --in-folder and --out")
-    if args.command == "publish" and not args.bootstrap and not args.out:
+    if args.command in ("publish", "replay") and not args.bootstrap and not args.out:
         parser.error("give --bootstrap or --out")
     spark = build_session(f"waveshape-{args.command}")
     _ship_package(spark)
@@ -126,6 +151,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "publish":
         target = topics.Topic.kafka(args.bootstrap) if args.bootstrap else topics.Topic.folder(args.out)
         frame_files.publish_frame_lines(_lines(spark, args), target, args.topic)
+    elif args.command == "retrain":
+        jobs.retrain_codebook(_lines(spark, args), _codebook(spark, args), args.releases).show(truncate=False)
+    elif args.command == "replay":
+        source, target = (topics.Topic.kafka(args.bootstrap) if args.bootstrap else topics.Topic.folder(f"{args.out}/{name}")
+                          for name in (args.in_topic, args.out_topic))
+        jobs.replay_frame_lines(_lines(spark, args), _codebook(spark, args), source, args.in_topic, target, args.out_topic,
+                                args.rejects, args.checkpoint, None if args.source_key else topic_jobs.RESULT_KEY, args.fail_on_reject)
     elif args.command == "ingest-frames":
         print(jobs.ingest_frame_lines(_lines(spark, args), args.accepted, args.quarantine))
 

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waveshape.sources import topics
+from waveshape.operators.ordered import DEFAULT_CHUNK, with_position
+from waveshape.sources import topics, versioned
 
 
 def read_frame_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,44 +85,39 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in special else ch for ch in text)
 
 
-def publish_records(lines: DataFrame, n_partitions: int = 8, chunk_size: int = 1 << 16) -> DataFrame:
+def publish_records(lines: DataFrame, n_partitions: int, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Records for publishing frame lines: key = file name, value = the line unchanged.
 
     ``seq`` is the position of the line among lines of the same key (by
     ``line_no``) and ``partition`` is a hash of the key, so all lines of a
-    file go to one topic partition and keep their order there.  Positions
-    are counted inside chunks of ``chunk_size`` line numbers, plus the lines
-    of earlier chunks from a one-row-per-chunk table, so a very large file
-    is not numbered by a single task.
+    file go to one topic partition and keep their order there.  The headers
+    ``file_name`` and ``line_no`` name the line, whatever key a later step gives it.
     """
-    chunked = lines.withColumn("__chunk", F.floor(F.col("line_no") / F.lit(chunk_size)).cast("long"))
-    in_chunk = Window.partitionBy("file_name", "__chunk").orderBy("line_no")
-    earlier = Window.partitionBy("file_name").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        chunked.groupBy("file_name", "__chunk").agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-        .drop("__n")
-    )
-    return (
-        chunked.withColumn("__pos", F.row_number().over(in_chunk) - 1)
-        .join(offsets, ["file_name", "__chunk"])
-        .select(
-            "file_name",
-            "line_no",
-            F.col("file_name").alias("key"),
-            F.col("value"),
-            (F.col("__before") + F.col("__pos")).cast("long").alias("seq"),
-            F.pmod(F.xxhash64("file_name"), F.lit(n_partitions)).cast("int").alias("partition"),
-        )
+    names = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+                      for c in ("file_name", "line_no")])
+    return with_position(lines, ["file_name"], "line_no", "seq", chunk_size).select(
+        "file_name",
+        "line_no",
+        F.col("file_name").alias("key"),
+        F.col("value"),
+        "seq",
+        F.pmod(F.xxhash64("file_name"), F.lit(n_partitions)).cast("int").alias("partition"),
+        names.alias("headers"),
     )
 
 
-def publish_frame_lines(lines: DataFrame, target: topics.Topic, topic_name: str,
-                        n_partitions: int = 8) -> DataFrame:
+#: Lines for each partition of a topic that gets no set number of them.
+PARTITION_LINES = 500_000
+
+
+def publish_frame_lines(lines: DataFrame, target: topics.Topic, topic_name: str, n_partitions: int | None = None) -> None:
     """Write every frame line to ``topic_name``, ordered by line within each key.
 
-    Returns the published records (lazy; written once by this call).
+    A topic that exists already says how many partitions it has; otherwise their
+    number grows with the lines, from 8.
     """
+    if n_partitions is None:
+        n_partitions = max(8, lines.count() // PARTITION_LINES)
     published = publish_records(lines, n_partitions)
     ordered = published.repartition(n_partitions, "partition").sortWithinPartitions("partition", "key", "seq")
     if target.transport == "kafka":
@@ -131,4 +127,45 @@ def publish_frame_lines(lines: DataFrame, target: topics.Topic, topic_name: str,
         # partition lies in one task, so they serve as that partition's offsets.
         with_offsets = ordered.withColumn("offset", F.monotonically_increasing_id())
         topics.as_records(with_offsets, topic_name).write.mode("append").parquet(target.location)
-    return published
+
+
+#: Lines in an exported frame file, about.
+FILE_LINES = 1 << 16
+#: List of the series in each exported file, in a folder that readers of frame files skip.
+CONTENTS = "_contents"
+
+
+def export_frames(frames: DataFrame, root: str) -> str:
+    """Write series frames as frame files under ``root``; returns the folder of this export.
+
+    ``frames`` has ``series_id, frame_id, samples`` and is read several times.  Each
+    export is a whole new version beside the earlier ones, so a repeated run never
+    doubles any line.  A line has a frame's numbers, exact and separated by tabs;
+    frames with an infinite value are left out.  A series' lines are in order,
+    and long series are spread over files.
+    """
+    spark = frames.sparkSession
+    path = versioned.next_path(spark, root)
+    finite = frames.filter(F.forall("samples", lambda x: F.abs(x) < float("inf")))
+    lines = with_position(finite, ["series_id"], "frame_id", "line_no").select(
+        "series_id", "line_no", F.array_join(F.transform("samples", lambda x: x.cast("string")), "\t").alias("value"))
+    n_files = max(1, -(-finite.count() // FILE_LINES))
+    part = F.floor(F.col("line_no") / FILE_LINES).cast("long")
+    placed = lines.withColumn("part", part).withColumn("file", F.pmod(F.xxhash64("series_id", "part"), F.lit(n_files)))
+    sizes = placed.groupBy("file", "series_id", "part").agg(F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line"))
+    before = Window.partitionBy("file").orderBy("series_id", "part").rowsBetween(Window.unboundedPreceding, -1)
+    contents = sizes.select("file", "series_id", "first_line", "n_lines", F.coalesce(F.sum("n_lines").over(before), F.lit(0)).alias("offset"))
+    contents.write.parquet(f"{path}/{CONTENTS}")
+    ordered = placed.repartition("file").sortWithinPartitions("file", "series_id", "line_no")
+    ordered.select("file", "value").write.partitionBy("file").mode("append").text(path)
+    return path
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """``series_id, line_no, value`` of every line of an export, by its list of contents."""
+    lines = read_frame_files(spark, path).select(
+        F.regexp_extract("file_name", r"^file=(\d+)/", 1).cast("long").alias("file"), F.col("line_no").alias("place"), "value")
+    contents = spark.read.parquet(f"{path}/{CONTENTS}")
+    places = contents.select("file", "series_id", "first_line", "offset", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lines") - 1)).alias("i"))
+    named = places.select("file", "series_id", (F.col("offset") + F.col("i")).alias("place"), (F.col("first_line") + F.col("i")).alias("line_no"))
+    return lines.join(named, ["file", "place"]).select("series_id", "line_no", "value")

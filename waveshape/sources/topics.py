@@ -17,13 +17,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveshape.operators.records import topic_list
 from waveshape.sources.tables import SCHEMAS
 
-RECORD_SCHEMA = SCHEMAS["topic_records"]
+# File topics may leave out the headers; they are then null.
+HEADERS = "ARRAY<STRUCT<key: STRING, value: BINARY>>"
+RECORD_SCHEMA = SCHEMAS["topic_records"] + f", headers {HEADERS}"
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
@@ -48,6 +50,7 @@ def kafka_options(topic: Topic, topics: str | list[str], **extra: str) -> dict[s
         "kafka.bootstrap.servers": topic.location,
         "subscribe": ",".join(topic_list(topics)),
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
     }
     opts.update({k: str(v) for k, v in topic.options.items()})
     opts.update(extra)
@@ -72,13 +75,14 @@ def read_bounded(spark: SparkSession, source: Topic, topics: str | list[str]) ->
     if source.transport == "kafka":
         opts = kafka_options(source, names, endingOffsets="latest")
         return spark.read.format("kafka").options(**opts).load()
-    return spark.read.schema(RECORD_SCHEMA).parquet(source.location).filter(F.col("topic").isin(names))
+    rows = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(source.location)
+    return rows.filter(F.col("topic").isin(names))
 
 
 def write_batch(records: DataFrame, target: Topic, topic_name: str) -> None:
-    """Append keyed records (``key``, ``value``, optional ``partition``) to a topic."""
+    """Append keyed records (``key``, ``value``, optional ``partition`` and ``headers``) to a topic."""
     if target.transport == "kafka":
-        cols = [c for c in ("key", "value", "partition") if c in records.columns]
+        cols = [c for c in ("key", "value", "partition", "headers") if c in records.columns]
         (records.select(*cols).write.format("kafka")
          .option("kafka.bootstrap.servers", target.location).option("topic", topic_name)
          .options(**{k: str(v) for k, v in target.options.items()}).save())
@@ -97,4 +101,10 @@ def as_records(records: DataFrame, topic_name: str) -> DataFrame:
         (F.col("offset") if "offset" in cols else F.lit(None)).cast("long").alias("offset"),
         (F.col("timestamp") if "timestamp" in cols else F.current_timestamp()).alias("timestamp"),
         F.lit(1).alias("timestampType"),
+        (F.col("headers") if "headers" in cols else F.lit(None).cast(HEADERS)).alias("headers"),
     )
+
+
+def header(name: str) -> Column:
+    """The text of a record's header, null if it has none of that name."""
+    return F.filter("headers", lambda h: h["key"] == name).getItem(0)["value"].cast("string")

@@ -16,7 +16,7 @@ earlier attempt and nothing is written twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveshape import WIDTH
@@ -27,6 +27,10 @@ from waveshape.operators.frames import with_shape
 from waveshape.sources import topics
 from waveshape.streaming import runner
 
+#: Key of results whose readers expect one key for all.
+RESULT_KEY = "key"
+
+
 def subscribe(stream: DataFrame, topic_names: str | list[str] = rec.DEFAULT_TOPICS,
               transport: str = "kafka") -> DataFrame:
     """Distinct records of the named topics.
@@ -97,31 +101,52 @@ def result_json() -> F.Column:
 
 def reconstruct(stream: DataFrame, codebook: DataFrame, out: str, rejects_out: str, checkpoint: str,
                 target: topics.Topic | None = None, topic_name: str | None = None,
-                trigger: dict | None = None, width: int = WIDTH):
+                trigger: dict | None = None, width: int = WIDTH, key: str | None = None, fail_on_reject: bool = False):
     """The reconstruction service over a stream of distinct records.
 
     Each micro-batch is classified once (persisted), accepted frames are
     scored against the codebook broadcast when the job starts, results go
-    to ``target``/``topic_name`` (or the folder ``out``) keyed by the input
-    key, and rejected records go to ``rejects_out`` with their reason.
+    to ``target``/``topic_name`` (or the folder ``out``), and rejected records
+    go to ``rejects_out`` with their reason.
+
+    Results are keyed by ``key``, or by the input key if that is None, and keep
+    the input's headers.  In a file topic they also keep their source's partition and
+    offset, so it should take the results of one topic.  With ``fail_on_reject``
+    the query fails at the first record that isn't a frame.
     """
     matrix = cb.collect_codebook(codebook, width)
     centers = codebook.select("cluster", "center")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = rec.classify_records(batch, width).persist()
+        rejected = classified.filter(F.col("reason").isNotNull())
         try:
+            if fail_on_reject and (bad := rejected.select("topic", "partition", "offset", "reason").first()) is not None:
+                raise ValueError(f"{bad.reason} record at offset {bad.offset} of {bad.topic}, partition {bad.partition}")
             accepted = with_shape(classified.filter(F.col("reason").isNull()), "samples", width)
             scored = cb.with_reconstruction(cb.attach_centers(cb.assign_nearest(accepted, matrix), centers), width)
-            results = scored.select("topic", "partition", "offset", "key", result_json().alias("value"))
-            if target is not None and target.transport == "kafka":
-                topics.write_batch(results.select("key", "value"), target, topic_name)
+            if key is not None:
+                scored = scored.withColumn("key", F.lit(key).cast("binary"))
+            headers = [c for c in ("headers",) if c in scored.columns]
+            results = scored.select("topic", "partition", "offset", "key", result_json().alias("value"), *headers)
+            if target is None:
+                results.drop("headers").write.mode("overwrite").parquet(batch_folder(out, batch_id))
+            elif target.transport == "kafka":
+                topics.write_batch(results.select("key", "value", *headers), target, topic_name)
             else:
-                results.write.mode("overwrite").parquet(batch_folder(out, batch_id))
-            (classified.filter(F.col("reason").isNotNull())
-             .select("topic", "partition", "offset", "key", F.col("value").alias("raw"), "reason")
+                topics.as_records(results, topic_name).write.mode("overwrite").parquet(batch_folder(target.location, batch_id))
+            (rejected.select("topic", "partition", "offset", "key", F.col("value").alias("raw"), "reason", *headers)
              .write.mode("overwrite").parquet(batch_folder(rejects_out, batch_id)))
         finally:
             classified.unpersist()
 
     return runner.start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_results(spark: SparkSession, source: topics.Topic, topic_name: str) -> DataFrame:
+    """The results in a topic up to its end when reading begins, with the frame line that each came from."""
+    message = F.from_json(F.col("value").cast("string"), "xValue INT, columnA ARRAY<DOUBLE>, columnB ARRAY<DOUBLE>")
+    return topics.read_bounded(spark, source, topic_name).select(
+        topics.header("file_name").alias("file_name"), topics.header("line_no").cast("long").alias("line_no"),
+        rec.utf8_text("key").alias("key"), message.alias("message"),
+    ).select("file_name", "line_no", "key", "message.*")
