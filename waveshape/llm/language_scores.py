@@ -23,6 +23,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,12 +97,12 @@ def _unpacked(data: bytes, count: int) -> np.ndarray:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """All lowest bytes, then all second ones and so on: small numbers then compress well."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    """Compressed: all lowest bytes, then all second ones and so on, so small numbers take little room."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
 
 
 def _from_planes(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _distinct(keys: list[np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
