@@ -1,3 +1,5 @@
+import random
+
 from llm.rows import documents, odd_texts
 from pyspark.sql import functions as F
 
@@ -33,3 +35,22 @@ def test_a_text_scores_the_same_beside_others(spark):
     alone = identify_languages(documents(spark, ["le chien and"]), model).first().score
     beside = identify_languages(documents(spark, ["x" * 999, "le chien and", "dog"]), model).where("doc_id = 1").first().score
     assert abs(alone - beside) < 1e-6
+
+
+def test_very_long_texts_keep_their_language(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null and text is not null")
+    model = learn_languages(docs)
+    pick, joined = random.Random(3), {}
+    for r in docs.select("lang", "text").collect():
+        joined.setdefault(r.lang, []).append(r.text)
+    made = {lang: "".join(pick.choice(texts) + str(i) for i in range(900)) for lang, texts in joined.items()}
+    assert min(map(len, made.values())) > 1_000_000
+    got = identify_languages(spark.createDataFrame(list(made.items()), "doc_id string, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {lang: lang for lang in made}
+
+
+def test_nothing_to_learn_from(spark):
+    rows = documents(spark, ["the cat", None, "12"])
+    for labelled in (rows, rows.limit(0)):
+        got = identify_languages(rows, learn_languages(labelled)).collect()
+        assert {(r.lang_pred, r.score) for r in got} == {("und", 0.0)}

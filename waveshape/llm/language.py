@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 #: N-gram lengths in bytes, and the size of the table that they are hashed into.
 LENGTHS, TABLE = (1, 2, 3, 4, 5), 1 << 15
 _PIECE = 1 << 18
+#: Bytes of text that are scored together.  Longer texts would hold almost every n-gram, so their pieces are scored and averaged.
+SCORED_BYTES = 1 << 14
 
 
 def _spaced() -> np.ndarray:
@@ -43,9 +45,14 @@ _BYTES = _spaced()
 def presence(texts: pa.Array) -> np.ndarray:
     """Which hashed n-grams occur in each whole text: a row per text."""
     data, starts = text_buffer(pc.utf8_lower(texts))
-    out = np.zeros((len(starts) - 1, TABLE), bool)
+    return _occurring(data, np.stack((starts[:-1], starts[1:]), axis=1))
+
+
+def _occurring(data: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Which hashed n-grams occur in each span of the bytes ``data``."""
+    out = np.zeros((len(spans), TABLE), bool)
     shift = np.uint32(32 - (TABLE.bit_length() - 1))
-    for row, start, end in zip(out, starts[:-1].tolist(), starts[1:].tolist()):
+    for row, (start, end) in zip(out, spans.tolist()):
         for at in range(start, end, _PIECE):
             letters = _BYTES[data[at : min(end, at + _PIECE + LENGTHS[-1] - 1)]]
             gram = letters
@@ -72,7 +79,19 @@ class LanguageModel:
     constants: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _normed(presence(texts)) @ self.weights + self.constants
+        """A column per language: the mean over all pieces of each text, weighted by their length."""
+        data, starts = text_buffer(pc.utf8_lower(texts))
+        sizes = np.diff(starts)
+        counts = np.maximum(1, -(-sizes // SCORED_BYTES))
+        owner = np.repeat(np.arange(len(sizes)), counts)
+        part = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        cuts = np.stack([starts[:-1][owner] + sizes[owner] * k // counts[owner] for k in (part, part + 1)], axis=1)
+        total = np.zeros((len(sizes), len(self.languages)))
+        for at in range(0, len(owner), 64):
+            found = _normed(_occurring(data, cuts[at : at + 64])) @ self.weights + self.constants
+            share = np.diff(cuts[at : at + 64])[:, 0] / np.maximum(1, sizes[owner[at : at + 64]])
+            np.add.at(total, owner[at : at + 64], found * np.where(counts[owner[at : at + 64]] > 1, share, 1)[:, None])
+        return total
 
 
 def fit(found: np.ndarray, languages: list[str], landmarks: int = 128, ridge: float = 1e-2) -> LanguageModel:
@@ -121,18 +140,19 @@ def learn_languages(
 
     Learns from about ``sample`` whole texts per language, picked by a hash of
     the id; only the presence of their n-grams reaches Spark's driver.  The
-    number of languages is taken to be small.
+    number of languages is taken to be small.  Without labelled texts the model
+    knows no language, and every text is ``UNDETERMINED``.
     """
     labelled = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     labelled = labelled.where(r"lang is not null and text rlike '\\p{L}'")
     counts = labelled.groupBy("lang").count().collect()
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((TABLE, 0), np.float32), np.zeros(0, np.float32))
     share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], min(1.0, sample / row["count"]))))
     picked = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * share[F.col("lang")])
     rows = picked.select("lang", "text").mapInArrow(_packed, "lang string, found binary").collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((TABLE, 0), np.float32), np.zeros(0, np.float32))
     rows.sort(key=lambda row: (row.lang, row.found))
     found = np.frombuffer(b"".join(bytes(r.found) for r in rows), np.uint8).reshape(len(rows), -1)
     return fit(found, [r.lang for r in rows])
@@ -154,12 +174,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
                 for start in range(0, part.num_rows, 64):
                     rows = part.slice(start, 64)
                     texts = rows.column("text")
-                    scores = model.scores(texts)
+                    scores = model.scores(texts) if model.languages else np.full((len(texts), 1), -1.0)
                     best = scores.argmax(axis=1)
                     sure = np.clip((1 + scores[np.arange(len(best)), best]) / 2, 0, 1)
                     lettered = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
                     yield pa.RecordBatch.from_arrays(
-                        [rows.column("id"), pa.array(names[np.where(lettered, best, len(names) - 1)], pa.string()),
+                        [rows.column("id"), pa.array(names[np.where(lettered & bool(model.languages), best, len(names) - 1)], pa.string()),
                          pa.array(np.where(lettered, sure, 0.0), pa.float64())],
                         ["id", "lang_pred", "score"],
                     )
