@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,12 +59,33 @@ def taper(padded: Column | str, width: int = WIDTH) -> Column:
 def l2_norm(values: Column | str) -> Column:
     """Euclidean length, summing squares in index order.
 
-    Where the squares overflow, the values are divided by the largest one first.
+    Where the squares overflow or vanish, the values are divided by the largest one first.
     """
     v = _col(values)
     length = _plain_norm(v)
     largest = _largest(v)
-    return F.when(length == float("inf"), largest * _plain_norm(_divided(v, largest))).otherwise(length)
+    return F.when(_inexact(length) & (largest > 0), largest * _plain_norm(_divided(v, largest))).otherwise(length)
+
+
+# Below this length, squares lose digits or vanish.
+SMALLEST_PLAIN_NORM = 1e-140
+
+
+def _inexact(length: Column) -> Column:
+    return (length == float("inf")) | (length < SMALLEST_PLAIN_NORM)
+
+
+def unit_rows(tapered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit shape and length of each row of a matrix, like :func:`scale_to_unit` and :func:`l2_norm`; flat rows stay 0."""
+    with np.errstate(over="ignore", under="ignore"):
+        norms = np.sqrt((tapered * tapered).sum(axis=1))
+        units = np.divide(tapered, norms[:, None], out=np.zeros_like(tapered), where=norms[:, None] > 0)
+        largest = np.abs(tapered).max(axis=1, initial=0)
+        odd = (np.isinf(norms) | (norms < SMALLEST_PLAIN_NORM)) & (largest > 0)
+        reduced = tapered[odd] / largest[odd, None]
+        lengths = np.sqrt((reduced * reduced).sum(axis=1))
+        units[odd], norms[odd] = reduced / lengths[:, None], lengths * largest[odd]
+    return units, norms
 
 
 def _plain_norm(values: Column) -> Column:
@@ -81,8 +103,8 @@ def _divided(values: Column, by: Column) -> Column:
 def scale_to_unit(tapered: Column | str, norm: Column | str) -> Column:
     """``tapered / norm``; null when the norm is 0 (a flat frame has no shape)."""
     t, n = _col(tapered), _col(norm)
-    reduced = _divided(t, _largest(t))  # for frames whose length itself is beyond the largest double
-    return F.when(n == float("inf"), _divided(reduced, _plain_norm(reduced))).when(n > 0, _divided(t, n))
+    reduced = _divided(t, _largest(t))  # for frames whose length itself is beyond the doubles, or has lost digits
+    return F.when((n > 0) & _inexact(n), _divided(reduced, _plain_norm(reduced))).when(n > 0, _divided(t, n))
 
 
 def scale(values: Column | str, gain: Column | str) -> Column:

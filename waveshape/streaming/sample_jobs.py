@@ -174,12 +174,11 @@ def frame_updater(matrix: cb.CodebookMatrix, spark: SparkSession, width: int = W
         recons = np.zeros((len(local), width))
         if complete.any():
             clusters, centers = shared.value
-            tapered = samples[complete] * taper
-            norms = np.sqrt((tapered * tapered).sum(axis=1))
+            units, norms = shape.unit_rows(samples[complete] * taper)
             rows = np.flatnonzero(complete)
             shaped = norms > 0
             if shaped.any():
-                ids, _ = cb.nearest_rows(tapered[shaped] / norms[shaped, None], centers, clusters)
+                ids, _ = cb.nearest_rows(units[shaped], centers, clusters)
                 at = np.searchsorted(clusters, ids)
                 recons[rows[shaped]] = centers[at] * norms[shaped, None]
                 for r, c in zip(rows[shaped], ids):
