@@ -83,10 +83,10 @@ def test_ingest_broken_off_before_any_write_gives_the_same_tables(spark, small,
     clean = jobs.upsert_observations(docs, str(tmp_path / "clean"))
     write = versioned.write_next
     for stop_at in ("quarantine", "samples", "current"):
-        def stopped(frame, root, stop_at=stop_at):
+        def stopped(frame, root, number=None, stop_at=stop_at):
             if root.endswith(stop_at):
                 raise InterruptedError(stop_at)
-            return write(frame, root)
+            return write(frame, root, number)
 
         monkeypatch.setattr(versioned, "write_next", stopped)
         with pytest.raises(InterruptedError):
