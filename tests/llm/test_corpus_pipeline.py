@@ -28,3 +28,9 @@ def test_runs_over_the_corpus(spark, small):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     assert 100 < len(rows) < len(texts)
     assert all(r.text == texts[r.doc_id] for r in rows)
+
+
+def test_runs_over_empty_tables(spark, small, tmp_path):
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
