@@ -2,10 +2,12 @@ import html
 import re
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from llm.rows import odd_texts
 from pyspark.sql import functions as F
 
-from waveshape.llm.main_text import extract_main_text, learn_weights, main_text, pieces
+from waveshape.llm.main_text import TAG, WORD, best_region, extract_main_text, learn_weights, main_text, pieces
 
 WEIGHTS = {"word p": 1.5, "word h1": 2.0, "p": -0.1, "/p": -0.1, "h1": -0.1, "/h1": -0.1, "article": -9.0, "/article": -9.0}
 PAGE = """<html><head><title>Shop &amp; news</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -65,3 +67,41 @@ def test_odd_pages(spark):
 
 def test_all_text_is_read_once():
     assert "".join(text for kind, text, _ in pieces("a<b>b</b>c<p>d") if kind.startswith("word")) == "abcd"
+
+
+@pytest.fixture(scope="module")
+def learnt(spark, data_root):
+    return learn_weights(spark.read.parquet(f"{data_root}/sf0.01/pages.parquet"))
+
+
+@pytest.mark.parametrize("before, after", [
+    ("<header><h1>The Daily Page</h1><p>All the news of the town, every single day of the year.</p></header>", ""),
+    ("<div><h1>The Daily Page</h1><p>All the news of the town.</p></div>", "<p>&copy; 2024 The Daily Page. All rights reserved.</p>"),
+    ("<p>You are here: home, news, town</p>", "<div><div>Printed by the press of the town</div></div>"),
+])
+def test_unmarked_text_around_an_article_is_left_out(learnt, before, after):
+    """Made-up pages: nothing but the region scan can tell these headers and footers."""
+    article = "<article><h1>A bridge</h1><p>The town has a new bridge over the river, and everyone may cross it.</p><ul><li>It is long<li>Free</ul></article>"
+    text = main_text(f"<html><body>{before}{article}{after}</body></html>", learnt)
+    assert text == "A bridge\n\nThe town has a new bridge over the river, and everyone may cross it.\n\nIt is long\n\nFree"
+
+
+@pytest.mark.parametrize("element, kept", [
+    ('<h2 id="share-prices">Text</h2>', True), ('<h2 id="comments">Text</h2>', True), ('<p class="social">Text</p>', True),
+    ('<div class="ad-free-zone">Text</div>', True), ('<div data-id="ad">Text</div>', True),
+    ('<div class="social">Text</div>', False), ('<div class="post share-buttons">Text</div>', False), ('<div id="ad-slot-3">Text</div>', False),
+    ('<p class="advert">Text</p>', False), ("<section id=comments>Text</section>", False), ('<header class="x">Text</header>', True),
+])
+def test_names_of_asides(learnt, element, kept):
+    text = main_text(f"<body><article><p>First words.</p>{element}<p>Last words.</p></article>", learnt)
+    assert text == ("First words.\n\nText\n\nLast words." if kept else "First words.\n\nLast words.")
+
+
+@given(st.lists(st.tuples(st.sampled_from(["word p", "word li", "word x", "p", "/p", "article", "x"]), st.integers(0, 4)), max_size=25))
+def test_best_region_equals_a_search_over_all(kinds):
+    weights = {"word p": 0.75, "word li": 0.25, "p": -0.5, "/p": -0.5, "article": -3.0}
+    page = [(kind, "", words if kind.startswith("word") else 0) for kind, words in kinds]
+    scores = [words * weights.get(kind, WORD) if kind.startswith("word") else weights.get(kind, TAG) for kind, _, words in page]
+    best = max((sum(scores[a:b]) for a in range(len(page)) for b in range(a + 1, len(page) + 1)), default=0.0)
+    start, end = best_region(page, weights)
+    assert sum(scores[start:end]) == pytest.approx(max(best, 0.0))

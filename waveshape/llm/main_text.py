@@ -3,7 +3,10 @@
 A page is read as a sequence of tags and words.  Words score positive and
 tags negative; the region with the highest sum is found in one linear scan.
 The weights come from pages that mark their article: what is more frequent
-inside articles than outside scores higher.
+inside articles than outside scores higher, and the tags that lie around
+articles cost as many words as the marked articles allow.  Adverts, forms,
+comments and the like, which may stand in the middle of an article, are told
+by their elements and class names and don't take part.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_MARK = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements whose content is never shown as text.
 RAW = frozenset("script style noscript template svg iframe object textarea title".split())
@@ -32,6 +35,13 @@ ASIDE_WORDS = frozenset(
     " nav navbar navigation menu breadcrumb breadcrumbs sidebar widget footer related recommended share social"
     " comment comments reply replies disqus".split()
 )
+#: Words that say such a thing of a container, but may name the topic of a heading or paragraph.
+TOPIC_WORDS = frozenset("banner comment consent cookie cookies menu notice related reply social".split())
+#: Words that may follow or precede those of an aside in one name, like "share-buttons".
+NAME_PARTS = frozenset(
+    "area bar block bottom box button buttons center container content field form group header icons inner item items left link links"
+    " list main media outer overlay page panel post posts right row section site slot text title top unit wrap wrapper".split()
+)
 #: Elements that don't break a block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span"
@@ -43,6 +53,10 @@ ARTICLE = frozenset(("article", "main"))
 VOID = frozenset("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split())
 #: Inline elements that end at their own end tag even if blocks inside them are still open.
 FORMATTING = frozenset("a b big code em font i s small strike strong tt u".split())
+#: Void elements that only carry data, wherever they stand.
+DATA = frozenset("base link meta".split())
+#: What a page has in place of an element that is left out.
+GAP = "gap"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ROWS = frozenset("thead tbody tfoot".split())
 _CELLS = frozenset(("td", "th"))
@@ -52,17 +66,30 @@ _ENDS_P = HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form header hgroup"
     " hr li main menu nav ol p pre search section summary table ul".split()
 )
-#: Weights of anything that the labelled pages don't show.
-WORD, TAG = 0.01, -0.05
+#: Weights of anything that the labelled pages don't show, and of a word that they show only outside articles.
+WORD, TAG, OUTSIDE_WORD = 1.0, -0.05, 0.01
+#: Words that one unit of a tag's log-odds may cost; the labelled pages decide.
+TAG_COSTS = (1.0, 4.0, 16.0, 64.0)
 
 Piece = tuple[str, str, int]
 
 
+def _names_aside(name: str, topics: bool) -> bool:
+    """Whether a class name or id is made of words for an aside: "share-buttons" is, "share-prices" isn't."""
+    parts = {part for part in re.split(r"[^a-z]+", name) if part}
+    marks = parts & ASIDE_WORDS
+    return bool(marks) and parts <= ASIDE_WORDS | NAME_PARTS and (topics or not marks <= TOPIC_WORDS)
+
+
+@lru_cache(16384)
 def _aside(name: str, attributes: str) -> bool:
     if name in ASIDE:
         return True
-    marks = " ".join(_CLASS.findall(attributes)).lower() if "=" in attributes else ""
-    return bool(marks) and name not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", marks))
+    if "=" not in attributes or name in ("html", "body", "article", "main"):
+        return False
+    # The id of a heading repeats its words.
+    marks = [value.strip("\"'").lower() for key, value in _MARK.findall(attributes) if name not in HEADINGS or key.lower() != "id"]
+    return any(_names_aside(mark, name != "p" and name not in HEADINGS) for value in marks for mark in value.split())
 
 
 def _ended_by(name: str) -> list[tuple[str, str]]:
@@ -133,7 +160,7 @@ class _OpenElements:
 
 
 def pieces(page: str) -> Iterator[Piece]:
-    """``(kind, text, words)`` of a page in order: a tag's name, or the text below a block element."""
+    """``(kind, text, words)`` of a page in order: a tag's name, the text below a block element, or a ``GAP``."""
     at, block = 0, ""
     elements, skip = _OpenElements(), -1  # the depth of an element whose content is left out
     endless: set[str] = set()
@@ -160,7 +187,9 @@ def pieces(page: str) -> Iterator[Piece]:
             else:
                 endless.add(name)
             if skip < 0:
-                yield name, "", 0
+                yield GAP, "", 0
+            continue
+        if name in DATA:
             continue
         if closing:
             own = skip >= 0 and name in FORMATTING and name == elements.names[skip] and elements.places[name][-1] == skip
@@ -178,9 +207,10 @@ def pieces(page: str) -> Iterator[Piece]:
             skip = -1
             if own:
                 continue
-        if holds and _aside(name, attributes):
+        banner = name == "header" and all(elements.places[n][-1] < 0 for n in ARTICLE)
+        if holds and (banner or _aside(name, attributes)):
             skip = len(elements.names) - 1
-            yield name, "", 0
+            yield name if name in INLINE else GAP, "", 0
             continue
         if name not in INLINE:
             block = "" if closing else name
@@ -195,7 +225,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for kind, _, words in pieces(page):
                 if kind == "/article" or kind == "/main":
                     counts = outside
-                counts[kind] += words if kind.startswith("word") else 1
+                if kind != GAP:
+                    counts[kind] += words if kind.startswith("word") else 1
                 if kind in ARTICLE:
                     counts = inside
     kinds = sorted({*inside, *outside})
@@ -205,12 +236,27 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _misplaced_words(page: list[Piece], weights: dict[str, float]) -> int:
+    """Words of the marked article outside the best region, and other words inside it."""
+    start, end = best_region(page, weights)
+    inside, wrong = False, 0
+    for k, (kind, _, words) in enumerate(page):
+        if kind.lstrip("/") in ARTICLE:
+            inside = kind in ARTICLE
+        wrong += words * (inside != (start <= k < end))
+    return wrong
+
+
 def learn_weights(pages: DataFrame, html_column: str = "html", sample: int = 4000) -> dict[str, float]:
     """Log-odds of each tag, and of words below each element, for lying inside an article.
 
     Learns from about ``sample`` pages with one marked article, picked by a
-    hash of their content.  Tags never score above ``TAG``, words never below
-    ``WORD``.
+    hash of their content, and from the 2,000 most frequent kinds of tags and
+    words on them.  Words score from ``OUTSIDE_WORD`` to ``WORD``, tags at most
+    ``TAG``.  The log-odds of tags are multiplied by the one of ``TAG_COSTS``
+    with which the best regions differ least from the marked articles; of
+    equals, by the highest, so that text on the far side of an article's
+    border is least likely to be taken in.
     """
     page = F.col(html_column)
     marked = pages.select(page.alias("html")).where(page.rlike(r"(?i)<(article|main)[\s>]"))
@@ -220,11 +266,27 @@ def learn_weights(pages: DataFrame, html_column: str = "html", sample: int = 400
     counts = (
         marked.mapInArrow(_count, "kind string, inside long, outside long")
         .groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
+        .where("inside + outside > 0")
         .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(2000).collect()
     )
     total_in, total_out = (1 + sum(r[k] for r in counts) for k in ("inside", "outside"))
     odds = {r.kind: math.log((r.inside + 0.5) / total_in) - math.log((r.outside + 0.5) / total_out) for r in counts}
-    return {k: max(WORD, v) if k.startswith("word") else min(TAG, v) for k, v in odds.items()}
+    choices = [
+        {k: min(WORD, max(OUTSIDE_WORD, v)) if k.startswith("word") else min(TAG, cost * v) for k, v in odds.items()}
+        for cost in TAG_COSTS
+    ]
+
+    def misplaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wrong = [0] * len(choices)
+        for batch in batches:
+            for text in batch.column("html").to_pylist():
+                read = list(pieces(text))
+                for k, weights in enumerate(choices):
+                    wrong[k] += _misplaced_words(read, weights)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(choices)), pa.int32()), pa.array(wrong, pa.int64())], ["choice", "wrong"])
+
+    totals = marked.mapInArrow(misplaced, "choice int, wrong long").groupBy("choice").agg(F.sum("wrong").alias("wrong")).collect()
+    return choices[min(totals, key=lambda r: (r.wrong, -r.choice)).choice if totals else 0]
 
 
 def best_region(page: list[Piece], weights: dict[str, float]) -> tuple[int, int]:
