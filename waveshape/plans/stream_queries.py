@@ -16,7 +16,7 @@ from waveshape import DEFAULT_CODEBOOK
 from waveshape.operators import codebook as cb
 from waveshape.operators import records as rec
 from waveshape.session import fresh_dir
-from waveshape.sources import topics
+from waveshape.sources import batches, topics
 from waveshape.sources.tables import read_table, stream_table
 from waveshape.streaming import runner, sample_jobs, topic_jobs
 
@@ -95,7 +95,7 @@ def reconstruct_topic_stream(spark: SparkSession, folder: str, codebook: str = D
             topic_names, source.transport)
         q = topic_jobs.reconstruct(stream, book, out, rejects, ckpt, trigger=runner.AVAILABLE_NOW)
         q.awaitTermination()
-    return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value")
+    return batches.read(spark, out).select("topic", "partition", "offset", "key", "value")
 
 
 def stream_minute_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs over raw sample arrivals.
 
 Both jobs keep a result table that later micro-batches correct, so each
-writes the rows a batch changed to ``<out>/batch_id=<n>`` (overwrite, so a
-replayed batch replaces itself) and readers take, per key, the row of the
+writes the rows a batch changed to a folder of its own
+(:mod:`waveshape.sources.batches`) and readers take, per key, the row of the
 highest batch (:func:`read_upserted`).  Streaming state is bounded by a
 watermark on ``recorded_at``: a key is dropped from state once the
 watermark passes it by the lateness allowance.
@@ -31,27 +31,25 @@ from waveshape import HOP, WIDTH
 from waveshape.functions import shape
 from waveshape.functions.timeparts import utc_minute
 from waveshape.operators import codebook as cb
+from waveshape.sources import batches
 from waveshape.streaming import runner
 
 ALLOWANCE = "7 hours"
 
 
-def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/batch_id={batch_id}"
+MINUTE_KEYS = ["series_id", "minute", "sample_idx"]
+FRAME_KEYS = ["series_id", "frame_id"]
 
 
-def _write_per_batch(out: str):
+def _write_per_batch(out: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        batches.write(batch, out, batch_id, keys)
     return write
 
 
 def read_upserted(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The current rows of a table written per batch: per key, the row of the highest batch."""
-    rows = spark.read.parquet(out)
-    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in keys and c != "batch_id"]), "batch_id")
-    collapsed = rows.groupBy(*keys).agg(latest.alias("r"))
-    return collapsed.select(*keys, "r.*")
+    return batches.latest_rows(batches.read(spark, out), keys).drop("batch_id")
 
 
 # ---------------------------------------------------------------- minute counts
@@ -67,12 +65,12 @@ def minute_counts(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
         .agg(F.count(F.lit(1)).alias("n_rows"), F.max(usable_abs).alias("max_abs"))
         .select("series_id", F.col("w.start").alias("minute"), "sample_idx", "n_rows", "max_abs")
     )
-    writer = per_position.writeStream.outputMode("update").foreachBatch(_write_per_batch(out))
+    writer = per_position.writeStream.outputMode("update").foreachBatch(_write_per_batch(out, MINUTE_KEYS))
     return runner.start(writer, checkpoint, trigger)
 
 
 def read_minute_counts(spark: SparkSession, out: str) -> DataFrame:
-    positions = read_upserted(spark, out, ["series_id", "minute", "sample_idx"])
+    positions = read_upserted(spark, out, MINUTE_KEYS)
     return positions.groupBy("series_id", "minute").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_positions"),
@@ -225,11 +223,11 @@ def reconstruct_signal(stream: DataFrame, codebook: DataFrame, out: str, checkpo
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    writer = updated.writeStream.outputMode("append").foreachBatch(_write_per_batch(out))
+    writer = updated.writeStream.outputMode("append").foreachBatch(_write_per_batch(out, FRAME_KEYS))
     return runner.start(writer, checkpoint, trigger)
 
 
 def read_signal_results(spark: SparkSession, out: str) -> DataFrame:
-    current = read_upserted(spark, out, ["series_id", "frame_id"])
+    current = read_upserted(spark, out, FRAME_KEYS)
     return current.filter("present").select("series_id", "frame_id", "xValue", "columnA", "columnB")
 

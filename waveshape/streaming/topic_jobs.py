@@ -9,9 +9,8 @@
   frame, redraw it from the codebook and publish one JSON result per frame,
   with rejected records kept with their reason.
 
-Batch outputs written from ``foreachBatch`` go to ``<out>/batch_id=<n>``
-with overwrite, so a micro-batch replayed after a failure replaces its own
-earlier attempt and nothing is written twice.
+Batch outputs written from ``foreachBatch`` go to a folder for each batch
+(:mod:`waveshape.sources.batches`), so nothing is written twice.
 """
 
 from __future__ import annotations
@@ -24,8 +23,10 @@ from waveshape.functions import shape
 from waveshape.operators import codebook as cb
 from waveshape.operators import records as rec
 from waveshape.operators.frames import with_shape
-from waveshape.sources import topics
+from waveshape.sources import batches, topics
+from waveshape.sources.batches import batch_folder
 from waveshape.streaming import runner
+from waveshape.streaming.offsets import distinct_offsets
 
 #: Key of results whose readers expect one key for all.
 RESULT_KEY = "key"
@@ -38,17 +39,13 @@ def subscribe(stream: DataFrame, topic_names: str | list[str] = rec.DEFAULT_TOPI
     A Kafka source delivers each offset once (replays after a failure are
     undone by the checkpoint), so nothing is de-duplicated.  A file topic
     may hold overlapping dumps, so its records are de-duplicated on their
-    identity.  That state holds one key per record; a watermark cannot bound
-    it because a file topic is read file by file, not in record-time order.
+    identity.  A watermark can't bound that state, because a file topic is read
+    file by file and not in record-time order, but it takes one bit per offset.
     """
     rows = rec.subscribed(stream, topic_names)
     if transport == "kafka":
         return rows
-    return rows.dropDuplicates(rec.IDENTITY)
-
-
-def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/batch_id={batch_id}"
+    return distinct_offsets(rows)
 
 
 def forward(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -85,9 +82,7 @@ def running_totals(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
 
 def latest_batch(spark, out: str) -> DataFrame:
     """Rows of the highest ``batch_id`` in a folder written per batch."""
-    rows = spark.read.parquet(out)
-    top = rows.agg(F.max("batch_id")).first()[0]
-    return rows.filter(F.col("batch_id") == F.lit(top)).drop("batch_id")
+    return batches.read_latest(spark, out)
 
 
 def result_json() -> F.Column:
@@ -130,13 +125,13 @@ def reconstruct(stream: DataFrame, codebook: DataFrame, out: str, rejects_out: s
             headers = [c for c in ("headers",) if c in scored.columns]
             results = scored.select("topic", "partition", "offset", "key", result_json().alias("value"), *headers)
             if target is None:
-                results.drop("headers").write.mode("overwrite").parquet(batch_folder(out, batch_id))
+                batches.write(results.drop("headers"), out, batch_id)
             elif target.transport == "kafka":
                 topics.write_batch(results.select("key", "value", *headers), target, topic_name)
             else:
                 topics.as_records(results, topic_name).write.mode("overwrite").parquet(batch_folder(target.location, batch_id))
-            (rejected.select("topic", "partition", "offset", "key", F.col("value").alias("raw"), "reason", *headers)
-             .write.mode("overwrite").parquet(batch_folder(rejects_out, batch_id)))
+            batches.write(rejected.select("topic", "partition", "offset", "key", F.col("value").alias("raw"), "reason", *headers),
+                          rejects_out, batch_id)
         finally:
             classified.unpersist()
 
