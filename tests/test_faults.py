@@ -94,7 +94,7 @@ def test_ingest_broken_off_before_any_write_gives_the_same_tables(spark, small,
     monkeypatch.setattr(versioned, "write_next", write)
     again = jobs.upsert_observations(docs, str(tmp_path / "again"))
     for name in ("quarantine", "samples", "current"):
-        one, two = (spark.read.parquet(paths[name]) for paths in (clean, again))
+        one, two = (tables[name] for tables in (clean, again))
         assert one.count() == two.count() > 0
         assert one.exceptAll(two.select(one.columns)).count() == 0
 

@@ -52,8 +52,8 @@ def test_upsert_equals_one_run(spark, tmp_path):
     second = [("s", i, 2.0, 3) for i in range(20, 60)] + [("s", 3, 9.0, 0)]
     root = str(tmp_path / "current")
     jobs.upsert_current_samples(arrivals(spark, first), root)
-    path = jobs.upsert_current_samples(arrivals(spark, second), root)
-    merged = {r["sample_idx"]: (r["value"], r["n_rows"]) for r in spark.read.parquet(path).collect()}
+    table = jobs.upsert_current_samples(arrivals(spark, second), root)
+    merged = {r["sample_idx"]: (r["value"], r["n_rows"]) for r in table.collect()}
     once = {r["sample_idx"]: (r["value"], r["n_rows"])
             for r in samples.sample_latest(arrivals(spark, first + second)).collect()}
     assert merged == once and merged[3] == (1.0, 2) and merged[25] == (2.0, 2)
