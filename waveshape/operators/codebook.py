@@ -6,16 +6,20 @@ smallest squared Euclidean distance to the frame's unit shape, ties going to
 the lowest cluster.
 
 The assignment is the only costly per-row step (k x width distance terms per
-frame).  It runs as an Arrow-batched pandas UDF: the codebook is collected
-once to the driver and broadcast to the executors in blocks of bounded size,
-each a NumPy matrix; every Arrow batch of frames is scored against each block
-with vectorised NumPy and keeps the best centre.  Frames never leave their
-partition, so scoring a table or a stream needs no shuffle.
+frame).  It runs as an Arrow-batched pandas UDF: the codebook is broadcast as
+a NumPy matrix, and every Arrow batch of frames is scored against it with
+vectorised NumPy.  Frames never leave their partition, so scoring a table or a
+stream needs no shuffle.  A codebook of more than ``BLOCK_BYTES`` is stored in
+blocks of about that size first; they pass through the driver one at a time,
+and each frame keeps the best centre so far between them.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,8 +28,10 @@ from pyspark.sql import functions as F
 
 from waveshape import DEFAULT_CODEBOOK, WIDTH
 from waveshape.functions import shape
+from waveshape.session import fresh_dir
+from waveshape.sources.tables import write_and_read
 
-# Bytes of a block of centres (k * width doubles); a codebook is scored block by block.
+# Bytes of a block of centres (k * width doubles).
 BLOCK_BYTES = 64 * 1024 * 1024
 # Rows of frames scored together inside one Arrow batch (bounds memory to
 # SCORE_CHUNK * k doubles per task).
@@ -59,8 +65,8 @@ class CodebookMatrix:
         return int(self.clusters.shape[0])
 
 
-def collect_codebook(codebook: DataFrame, width: int | None = None) -> CodebookMatrix:
-    """Bring a codebook to the driver as a matrix.
+def codebook_size(codebook: DataFrame, width: int | None = None) -> tuple[int, int]:
+    """Number of centres and of values in each.
 
     Raises :class:`CodebookError` when the codebook is empty or its centres
     do not all have ``width`` values.
@@ -77,12 +83,66 @@ def collect_codebook(codebook: DataFrame, width: int | None = None) -> CodebookM
         raise CodebookError(f"codebook centres have {min_w}..{max_w} values, frames have {width}")
     if max_w != min_w:
         raise CodebookError("codebook centres have unequal lengths")
+    return k, max_w
+
+
+def collect_codebook(codebook: DataFrame, width: int | None = None) -> CodebookMatrix:
+    """Bring a codebook, or a block of one, to the driver as a matrix; raises what :func:`codebook_size` does."""
+    k, max_w = codebook_size(codebook, width)
     rows = codebook.select("cluster", "center").orderBy("cluster").collect()
     clusters = np.array([r["cluster"] for r in rows], dtype=np.int32)
     centers = np.array([r["center"] for r in rows], dtype=np.float64).reshape(k, max_w)
     return CodebookMatrix(clusters, centers, int(max_w))
 
 
+def matrix_or_table(codebook: DataFrame, width: int | None = None) -> CodebookMatrix | DataFrame:
+    """A codebook as a matrix for scoring again and again, or as it is if it has more than one block."""
+    k, values = codebook_size(codebook, width)
+    return collect_codebook(codebook, width) if 8 * k * values <= BLOCK_BYTES else codebook
+
+
+def stored_blocks(codebook: DataFrame, n_blocks: int) -> Iterator[DataFrame]:
+    """The codebook in blocks of ascending clusters, each read from a folder of its own."""
+    spark, path = codebook.sparkSession, fresh_dir(codebook.sparkSession, "codebook-blocks")
+    placed = codebook.select("cluster", "center").repartitionByRange(n_blocks, "cluster")
+    placed.withColumn("block", F.spark_partition_id()).write.partitionBy("block").parquet(path)
+    stored = spark.read.parquet(path)
+    for block in range(n_blocks):
+        rows = stored.where(F.col("block") == block)
+        if not rows.isEmpty():
+            yield rows
+
+
+def best_of_codebook(df: DataFrame, codebook: DataFrame, scorer: Callable[[CodebookMatrix], Callable], unit_col: str,
+                     width: int | None) -> DataFrame:
+    """Add the ``cluster`` and ``dist2`` that a scorer finds for ``unit_col`` in a codebook of any size.
+
+    ``scorer`` makes a column function from a matrix of centres.  Between blocks the
+    rows are written with their best centre so far; of equal distances the
+    lower cluster stays.
+    """
+    k, values = codebook_size(codebook, width)
+    n_blocks = math.ceil(8 * k * values / BLOCK_BYTES)
+    if n_blocks <= 1:
+        return _with_found(df, scorer(collect_codebook(codebook, width))(F.col(unit_col)))
+    df = df.withColumn("__best", F.lit(None).cast("struct<cluster: int, dist2: double>"))
+    for block in stored_blocks(codebook, n_blocks):
+        df = df.withColumn("__next", scorer(collect_codebook(block, width))(F.col(unit_col)))
+        worse = F.col("__best").isNull() | (F.col("__next.dist2") < F.col("__best.dist2"))
+        df = df.withColumn("__best", F.when(worse, F.col("__next")).otherwise(F.col("__best"))).drop("__next")
+        df = write_and_read(df, fresh_dir(df.sparkSession, "best-centres"))
+    return _with_found(df, F.col("__best")).drop("__best")
+
+
+def _with_found(df: DataFrame, found: F.Column) -> DataFrame:
+    return (
+        df.withColumn("__nn", found)
+        .withColumn("cluster", F.col("__nn.cluster"))
+        .withColumn("dist2", F.col("__nn.dist2"))
+        .drop("__nn")
+    )
+
+
 def nearest_rows(units: np.ndarray, centers: np.ndarray, clusters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centre of each row of ``units``: (cluster ids, squared distances).
 
@@ -105,11 +165,7 @@ def nearest_rows(units: np.ndarray, centers: np.ndarray, clusters: np.ndarray) -
 
 
 def _nearest_udf(spark: SparkSession, matrix: CodebookMatrix):
-    step = max(1, BLOCK_BYTES // (8 * matrix.width))
-    blocks = [
-        spark.sparkContext.broadcast((matrix.clusters[at:at + step], matrix.centers[at:at + step]))
-        for at in range(0, matrix.k, step)
-    ]
+    shared = spark.sparkContext.broadcast((matrix.clusters, matrix.centers))
     width = matrix.width
 
     @F.pandas_udf("cluster int, dist2 double")
@@ -124,13 +180,8 @@ def _nearest_udf(spark: SparkSession, matrix: CodebookMatrix):
                 raise CodebookError(
                     f"frames of width {stacked.shape[1]} cannot be scored against centres of width {width}"
                 )
-            best, least = np.zeros(len(stacked), np.int64), np.full(len(stacked), np.inf)
-            for block in blocks:  # clusters ascend, so an equal distance keeps the lower one
-                clusters, centers = block.value
-                found, dist = nearest_rows(stacked, centers, clusters)
-                closer = dist < least
-                best[closer], least[closer] = found[closer], dist[closer]
-            c_vals[mask], d_vals[mask] = best, least
+            clusters, centers = shared.value
+            c_vals[mask], d_vals[mask] = nearest_rows(stacked, centers, clusters)
         missing = pd.Series(~mask)
         return pd.DataFrame({
             "cluster": pd.Series(c_vals, dtype="Int32").mask(missing),
@@ -147,14 +198,9 @@ def assign_nearest(df: DataFrame, codebook: DataFrame | CodebookMatrix, unit_col
     Rows whose unit is null (flat frames) get null cluster and dist2.
     """
     spark = df.sparkSession
-    matrix = codebook if isinstance(codebook, CodebookMatrix) else collect_codebook(codebook, width)
-    udf = matrix.nearest_udf(spark)
-    return (
-        df.withColumn("__nn", udf(F.col(unit_col)))
-        .withColumn("cluster", F.col("__nn.cluster"))
-        .withColumn("dist2", F.col("__nn.dist2"))
-        .drop("__nn")
-    )
+    if isinstance(codebook, CodebookMatrix):
+        return _with_found(df, codebook.nearest_udf(spark)(F.col(unit_col)))
+    return best_of_codebook(df, codebook, lambda matrix: matrix.nearest_udf(spark), unit_col, width)
 
 
 def attach_centers(df: DataFrame, codebook: DataFrame) -> DataFrame:
@@ -176,8 +222,7 @@ def with_reconstruction(df: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def score_frames(shapes: DataFrame, codebook: DataFrame, width: int = WIDTH) -> DataFrame:
     """Assign, look up and redraw: adds ``cluster``, ``dist2``, ``center``, ``recon``."""
-    matrix = collect_codebook(codebook, width)
-    assigned = assign_nearest(shapes, matrix, "unit", width)
+    assigned = assign_nearest(shapes, codebook, "unit", width)
     return with_reconstruction(attach_centers(assigned, codebook), width)
 
 
@@ -245,9 +290,8 @@ def codebook_compare(library: DataFrame, new: str = "ecg32-v2", old: str = "ecg3
     """Nearest old centre of every new centre (ties to the lowest old cluster)."""
     old_cb = codebook_from_library(library, old)
     new_cb = codebook_from_library(library, new)
-    matrix = collect_codebook(old_cb)
     return assign_nearest(
-        new_cb.select(F.col("cluster").alias("new_cluster"), "center"), matrix, "center", None
+        new_cb.select(F.col("cluster").alias("new_cluster"), "center"), old_cb, "center", None
     ).select("new_cluster", F.col("cluster").alias("old_cluster"), "dist2")
 
 
@@ -272,9 +316,20 @@ def codebook_cost(units: DataFrame, library: DataFrame, width: int = WIDTH) -> D
 
     One pass over the frames: each Arrow batch is scored against all
     codebooks at once, and the per-codebook sums are a map-side aggregate.
+    Codebooks that don't fit into one block together are scored one by one.
     """
     spark = units.sparkSession
     books = library.filter(F.col("width") == width).select("codebook", "cluster", "center")
+    sizes = books.groupBy("codebook").count().collect()
+    if 8 * width * sum(r["count"] for r in sizes) > BLOCK_BYTES:
+        known = units.filter(F.col("unit").isNotNull())
+        costs = [
+            assign_nearest(known, codebook_from_library(library, r.codebook), "unit", width)
+            .agg(F.count(F.lit(1)).alias("n_frames"), F.sum("dist2").alias("total_dist2"), F.avg("dist2").alias("mean_dist2"))
+            .select(F.lit(r.codebook).alias("codebook"), "*")
+            for r in sizes
+        ]
+        return reduce(DataFrame.unionByName, costs).where("n_frames > 0")
     grouped: dict[str, list] = {}
     for r in books.collect():
         grouped.setdefault(r["codebook"], []).append((r["cluster"], r["center"]))

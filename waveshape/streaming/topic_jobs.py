@@ -109,7 +109,7 @@ def reconstruct(stream: DataFrame, codebook: DataFrame, out: str, rejects_out: s
     offset, so it should take the results of one topic.  With ``fail_on_reject``
     the query fails at the first record that isn't a frame.
     """
-    matrix = cb.collect_codebook(codebook, width)
+    book = cb.matrix_or_table(codebook, width)
     centers = codebook.select("cluster", "center")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -119,7 +119,7 @@ def reconstruct(stream: DataFrame, codebook: DataFrame, out: str, rejects_out: s
             if fail_on_reject and (bad := rejected.select("topic", "partition", "offset", "reason").first()) is not None:
                 raise ValueError(f"{bad.reason} record at offset {bad.offset} of {bad.topic}, partition {bad.partition}")
             accepted = with_shape(classified.filter(F.col("reason").isNull()), "samples", width)
-            scored = cb.with_reconstruction(cb.attach_centers(cb.assign_nearest(accepted, matrix), centers), width)
+            scored = cb.with_reconstruction(cb.attach_centers(cb.assign_nearest(accepted, book, width=width), centers), width)
             if key is not None:
                 scored = scored.withColumn("key", F.lit(key).cast("binary"))
             headers = [c for c in ("headers",) if c in scored.columns]
