@@ -14,6 +14,7 @@ SCHEMAS = {
         "series_id STRING, sample_idx BIGINT, recorded_at TIMESTAMP, "
         "arrived_at TIMESTAMP, value DOUBLE, lead STRING"
     ),
+    "monitor_stays": "stay_id BIGINT, series_id STRING, subject STRING, from_at TIMESTAMP, to_at TIMESTAMP",
     "frame_lines": "file_name STRING, line_no BIGINT, value STRING",
     "topic_records": (
         "key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
