@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 
 from waveshape.llm import embedding_links
@@ -59,3 +61,13 @@ def test_null_ids_and_no_rows(spark):
     got = sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in link_embeddings(rows).collect())
     assert got == [(0, 0, None, True), (2, 1, 2, True), (4, 1, 2, False)]
     assert link_embeddings(rows.limit(0)).collect() == []
+
+
+def test_vectors_without_partners_are_not_copied_to_other_cells(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(embedding_links, "CELL_SIZE", 50)
+    monkeypatch.setattr("waveshape.llm.storage.fresh_dir", lambda spark, purpose: str(tmp_path / f"{purpose}-{len(os.listdir(tmp_path))}"))
+    random = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in v], None, "") for i, v in enumerate(random.normal(size=(2000, 64)).astype(np.float32))]
+    assert {r.n_links for r in link_embeddings(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
+    kept = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(tmp_path) for name in names)
+    assert kept < 4 * len(rows) * 64 * 4
