@@ -77,3 +77,26 @@ def test_approx_assignment_is_near_best(spark, small):
     for r in true[:200]:
         d = float(((np.array(r["unit"]) - np.array(r["center"])) ** 2).sum())
         assert d == pytest.approx(r["dist2"], rel=1e-9, abs=1e-12)
+
+
+def test_nearest_rows_equal_measuring_every_centre():
+    random = np.random.default_rng(2)
+    units, centers = random.normal(size=(500, 32)), random.normal(size=(40, 32))
+    centers[9] = centers[30] = centers[4]
+    units[:50] = centers[4] + random.normal(size=(50, 32)) * 1e-9
+    units[50:60] = (centers[1] + centers[2]) / 2
+    distances = np.zeros((500, 40))
+    for i in range(32):
+        distances += (units[:, i, None] - centers[:, i]) ** 2
+    clusters, found = cb.nearest_rows(units, centers, np.arange(40) * 3)
+    assert (clusters == distances.argmin(axis=1) * 3).all()
+    assert (found == distances.min(axis=1)).all()
+
+
+def test_refinement_brings_one_row_per_centre_out_of_each_task(spark):
+    random = np.random.default_rng(4)
+    shapes, centers = random.normal(size=(300, 4)), random.normal(size=(5, 4))
+    got = {r["place"]: r for r in training._center_sums(units_df(spark, [[float(x) for x in s] for s in shapes]).select("unit"), centers).collect()}
+    place, _ = cb.nearest_rows(shapes, centers, np.arange(5))
+    assert {p: r["n"] for p, r in got.items()} == {p: n for p, n in enumerate(np.bincount(place, minlength=5)) if n}
+    assert all(np.allclose([r[f"s{i}"] for i in range(4)], shapes[place == p].sum(axis=0)) for p, r in got.items())

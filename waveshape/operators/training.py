@@ -2,10 +2,9 @@
 
 Training fits ``pyspark.ml`` k-means to the unit shapes of accepted frames
 (defaults: 300 centres, at most 20 iterations).  Refinement runs Lloyd
-iterations from a stored codebook as DataFrame jobs: frames are assigned
-with the broadcast scoring UDF and each centre's new value is a grouped sum
-over 32 scalar columns, aggregated map-side, so only ``k`` rows reach the
-driver per iteration.
+iterations from a stored codebook as DataFrame jobs: each task assigns its
+frames and adds them up by centre, and these sums are added in a grouped
+aggregate, so only ``k`` rows reach the driver per iteration.
 
 A saved codebook is a folder with ``centers/`` (``cluster, center, width``),
 ``meta/`` (width and taper) and, for trained codebooks, ``model/`` (the
@@ -15,7 +14,10 @@ is scored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,33 @@ def _matrix_to_df(spark: SparkSession, clusters: np.ndarray, centers: np.ndarray
     return spark.createDataFrame(rows, "cluster INT, center ARRAY<DOUBLE>, width INT")
 
 
+def _center_sums(data: DataFrame, centers: np.ndarray) -> DataFrame:
+    """``place, n, s0, s1, ...``: for each centre with shapes, by its row, their number and sums."""
+    shared = data.sparkSession.sparkContext.broadcast(centers)
+    k, width = centers.shape
+    names = ["place", "n", *(f"s{i}" for i in range(width))]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums = np.zeros(k, np.int64), np.zeros((k, width))
+        for batch in batches:
+            shapes = batch.column(0)
+            if not len(shapes):
+                continue
+            lengths = np.diff(shapes.offsets.to_numpy())
+            if (lengths != width).any():
+                raise cb.CodebookError(f"frames of width {lengths[lengths != width][0]} cannot be scored against centres of width {width}")
+            rows = shapes.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+            place, _ = cb.nearest_rows(rows, shared.value, np.arange(k))
+            counts += np.bincount(place, minlength=k)
+            for i in range(width):
+                sums[:, i] += np.bincount(place, rows[:, i], k)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (used, counts[used], *sums[used].T)], names)
+
+    schema = ", ".join(["place long", "n long", *(f"{c} double" for c in names[2:])])
+    return data.mapInArrow(add_up, schema).groupBy("place").agg(*(F.sum(c).alias(c) for c in names[1:]))
+
+
 def refine(units: DataFrame, start: DataFrame, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
            width: int = WIDTH, unit_col: str = "unit") -> DataFrame:
     """Lloyd iterations from the ``start`` codebook over non-null unit shapes.
@@ -73,17 +102,9 @@ def refine(units: DataFrame, start: DataFrame, max_iter: int = DEFAULT_MAX_ITER,
     data = units.filter(F.col(unit_col).isNotNull()).select(unit_col).persist()
     try:
         for _ in range(max_iter):
-            current = cb.CodebookMatrix(clusters, centers, width)
-            assigned = cb.assign_nearest(data, current, unit_col, width)
-            sums = assigned.groupBy("cluster").agg(
-                F.count(F.lit(1)).alias("n"),
-                *[F.sum(F.col(unit_col)[i]).alias(f"s{i}") for i in range(width)],
-            ).collect()
             moved = centers.copy()
-            index = {int(c): i for i, c in enumerate(clusters)}
-            for r in sums:
-                i = index[int(r["cluster"])]
-                moved[i] = np.array([r[f"s{j}"] for j in range(width)]) / r["n"]
+            for place, n, *sums in _center_sums(data, centers).collect():
+                moved[place] = np.array(sums) / n
             shift = np.sqrt(((moved - centers) ** 2).sum(axis=1)).max() if len(centers) else 0.0
             centers = moved
             if shift <= tol:
