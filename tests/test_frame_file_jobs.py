@@ -102,3 +102,21 @@ def test_retraining_without_frames(spark, small, tmp_path):
     nothing = read_table(spark, small, "frame_lines").limit(0)
     book = cb.codebook_from_library(read_table(spark, small, "shape_library"))
     assert tuple(jobs.retrain_codebook(nothing, book, str(tmp_path / "r")).first()) == (0, 0, None, None, False)
+
+
+def test_a_long_file_is_published_by_several_tasks(spark):
+    rows = [("a", 70_000 * i, f"{i}") for i in range(40)] + [("b", i, f"{i}") for i in range(5)]
+    lines = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, value STRING")
+    path = fresh_dir(spark, "published")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # as for large tables
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        frame_files.publish_frame_lines(lines, topics.Topic.folder(path), "in", n_partitions=1)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    got = spark.read.parquet(path).selectExpr("offset", "string(key) file", "string(value) value", "_metadata.file_name part").orderBy("offset").collect()
+    assert [r.offset for r in got] == list(range(45))
+    assert [(r.file, r.value) for r in got] in ([(f, v) for f, _, v in rows], [(f, v) for f, _, v in rows[40:] + rows[:40]])
+    assert len({r.part for r in got if r.file == "a"}) > 1

@@ -15,7 +15,7 @@ mark is put back on line 0 of files that have it.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waveshape.operators.ordered import DEFAULT_CHUNK, with_position
@@ -85,6 +85,10 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in special else ch for ch in text)
 
 
+def _partition(n_partitions: int) -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(n_partitions)).cast("int")
+
+
 def publish_records(lines: DataFrame, n_partitions: int, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Records for publishing frame lines: key = file name, value = the line unchanged.
 
@@ -101,7 +105,7 @@ def publish_records(lines: DataFrame, n_partitions: int, chunk_size: int = DEFAU
         F.col("file_name").alias("key"),
         F.col("value"),
         "seq",
-        F.pmod(F.xxhash64("file_name"), F.lit(n_partitions)).cast("int").alias("partition"),
+        _partition(n_partitions).alias("partition"),
         names.alias("headers"),
     )
 
@@ -119,13 +123,16 @@ def publish_frame_lines(lines: DataFrame, target: topics.Topic, topic_name: str,
     if n_partitions is None:
         n_partitions = max(8, lines.count() // PARTITION_LINES)
     published = publish_records(lines, n_partitions)
-    ordered = published.repartition(n_partitions, "partition").sortWithinPartitions("partition", "key", "seq")
     if target.transport == "kafka":
+        ordered = published.repartition(n_partitions, "partition").sortWithinPartitions("partition", "key", "seq")
         topics.write_batch(ordered, target, topic_name)
     else:
-        # Ids grow along (partition, key, seq) inside each task, and a topic
-        # partition lies in one task, so they serve as that partition's offsets.
-        with_offsets = ordered.withColumn("offset", F.monotonically_increasing_id())
+        # A record's offset is its place among those of its file, after the files before
+        # it in the partition, so any task can write any part of a partition.
+        before = Window.partitionBy(_partition(n_partitions)).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+        starts = sizes.select("file_name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+        with_offsets = published.join(F.broadcast(starts), "file_name").withColumn("offset", F.col("start") + F.col("seq"))
         topics.as_records(with_offsets, topic_name).write.mode("append").parquet(target.location)
 
 
