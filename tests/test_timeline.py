@@ -1,6 +1,7 @@
 """Recordings of patients, against a row-by-row version and on made-up stays."""
 
 import os
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -52,6 +53,31 @@ def test_overlapping_open_and_swapped_stays(spark):
     assert timeline.monitor_recordings(raw, stays.where("false")).count() == 0
 
 
+def test_runs_across_stretches_and_missing_keys(spark):
+    """A made-up series of several stretches, with a change inside one, one between two, and rows without position, time or series."""
+    at = [START + timedelta(minutes=k) for k in range(12)]
+    places = [-5000, -1, 0, 4000, 4095, 4096, 9000, 20_000, 90_000]
+    rows = [("m", p, t, t, None, None) for p, t in zip(places, at)]
+    rows += [("m", 90_001, None, at[9], None, None), ("n", None, at[0], at[0], None, None), ("n", 7, at[1], at[1], None, None),
+             (None, 1, at[1], at[1], None, None)]
+    stays = spark.createDataFrame([(1, "m", "a", at[0], at[3]), (2, "m", "b", at[3], at[5]), (3, "m", "a", at[5], None), (4, "n", "c", at[0], None)],
+                                  "stay_id long, series_id string, subject string, from_at timestamp, to_at timestamp")
+    raw = spark.createDataFrame(rows * 2, read_table_schema())
+    assert _found(timeline.monitor_recordings(raw, stays)) == {
+        ("a", "m", -5000, at[0], at[2], 3), ("b", "m", 4000, at[3], at[4], 2), ("a", "m", 4096, at[5], at[8], 4), ("c", "n", None, at[0], at[1], 2)}
+
+
+def test_samples_are_dealt_once_by_stretches(spark, small):
+    raw, stays = (read_table(spark, small, table) for table in ("signal_samples", "monitor_stays"))
+    kept = []
+    timeline.monitor_recordings(raw, stays, lambda runs: kept.append(runs) or runs)
+    plan = re.sub(r"#\d+L?", "", kept[0]._jdf.queryExecution().executedPlan().toString())
+    dealt = {keys for keys in re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\), REPARTITION_BY_COL", plan)}
+    assert dealt == {"series_id, stretch"}
+    assert "hashpartitioning(series_id, sample_idx" not in plan and "hashpartitioning(series_id, stretch, sample_idx" not in plan
+    assert kept[0].count() < raw.count() / 20
+
+
 def read_table_schema():
     return "series_id string, sample_idx long, recorded_at timestamp, arrived_at timestamp, value double, lead string"
 

patient_timeline: samples are shuffled once, by stretches of their series

Symptom: patient_timeline shuffled about ten times its input: every sample was moved again to find its patient, its neighbour and the start of its recording.
Evidence: On 4.0 million samples (0.06 GB) it wrote 604 MB and read 779 MB of shuffle data, and scanned 8.0 million rows.
Fix: Samples are shuffled once, by series and stretch of 4096 positions. Current values, patients and runs are found there; stays join by the same keys, so this holds without a broadcast too. Only the runs, one or a few per stretch, are linked across stretches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2218 -> 1068 s, shuffle 7.35 -> 0.98 GB, spill 1.20 -> 0.00 GB, read 1.20 -> 0.66 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 1007 -> 706 MB; at 6 GB of input CPU 10188 -> 3598 s, shuffle 50.29 -> 5.92 GB, spill 8.28 -> 0.00 GB, read 7.21 -> 3.94 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 1277 -> 907 MB; with hot keys, at 1 GB of input CPU 1812 -> 1005 s, shuffle 6.15 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.65 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 839 -> 672 MB.

@@ -69,8 +69,8 @@ def current_samples(raw: DataFrame, extra_keys: list[str] | None = None) -> Data
     )
 
 
-def sample_latest(raw: DataFrame) -> DataFrame:
-    return current_samples(raw.select(*KEY, "recorded_at", "arrived_at", "value"))
+def sample_latest(raw: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    return current_samples(raw.select(*KEY, *(extra_keys or []), "recorded_at", "arrived_at", "value"), extra_keys)
 
 
 def merge_current(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
