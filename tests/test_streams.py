@@ -1,6 +1,7 @@
 """Streams give the batch results, also when input arrives in several batches or after a restart."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,22 @@ def test_minute_counts_stream_equals_batch(spark, small):
     assert got == want
 
 
+def test_minute_counts_keep_a_row_for_each_block_of_positions(spark):
+    """Made-up samples in two batches that share blocks, with repeats, odd values and positions below 0, very large or missing."""
+    start = datetime(2026, 3, 2, 10, 0)
+    first = [("m", k, start, start, k / 100, None) for k in range(-70, 1000)]
+    later = [("m", k, start, start, -k / 10, None) for k in range(900, 1100)] + [("m", 5, start, start, float("nan"), None)] * 2
+    later += [("m", (1 << 60) + k, start, start, None, None) for k in (1, 65, 65)] + [("n", None, start, start, 1.0, None)] * 3
+    src, out = fresh_dir(spark, "arrivals"), fresh_dir(spark, "out")
+    for part, rows in enumerate((first, later)):
+        spark.createDataFrame(rows, SCHEMAS["signal_samples"]).coalesce(1).write.parquet(f"{src}/part={part}")
+    stream = spark.readStream.schema(SCHEMAS["signal_samples"]).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    sample_jobs.minute_counts(stream, out, fresh_dir(spark, "ckpt"), runner.AVAILABLE_NOW).awaitTermination()
+    got = {tuple(r) for r in sample_jobs.read_minute_counts(spark, out).collect()}
+    assert got == {("m", start, 1275, 1172, 109.9), ("n", start, 3, 1, 1.0)}
+    assert sample_jobs.read_upserted(spark, out, sample_jobs.MINUTE_KEYS).count() == 2 + 18 + 2 + 1
+
+
 def test_topic_reconstruction_stream_equals_batch(spark, small):
     got = {(r["topic"], r["partition"], r["offset"]): (bytes(r["key"]) if r["key"] else None, json.loads(r["value"]))
            for r in stq.reconstruct_topic_stream(spark, small).collect()}

@@ -8,9 +8,9 @@ watermark on ``recorded_at``: a key is dropped from state once the
 watermark passes it by the lateness allowance.
 
 * :func:`minute_counts` — rows, distinct positions and largest magnitude
-  per series and minute.  State is kept per (series, minute, position): its
-  row count and largest magnitude.  A minute's figures are the sums over
-  its positions, computed when the table is read.
+  per series and minute.  State is kept per (series, minute, block of 64
+  positions): row count, largest magnitude and a bit for each position seen.
+  A minute's figures are put together from its blocks when the table is read.
 * :func:`reconstruct_signal` — frames of every series kept current as
   samples arrive late or are corrected, each matched to the nearest
   codebook shape.  State is kept per series and group of 64 frames: the
@@ -37,7 +37,7 @@ from waveshape.streaming import runner
 ALLOWANCE = "7 hours"
 
 
-MINUTE_KEYS = ["series_id", "minute", "sample_idx"]
+MINUTE_KEYS = ["series_id", "minute", "block"]
 FRAME_KEYS = ["series_id", "frame_id"]
 
 
@@ -59,21 +59,24 @@ def minute_counts(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
                   allowance: str = ALLOWANCE):
     v = F.col("value")
     usable_abs = F.when(v.isNotNull() & ~F.isnan(v), F.abs(v))
-    per_position = (
+    # The bits of a bigint stand for the 64 positions of a block.
+    seen = F.bit_or(F.expr("shiftleft(1L, CAST(pmod(sample_idx, 64) AS INT))"))
+    per_block = (
         stream.withWatermark("recorded_at", allowance)
-        .groupBy("series_id", F.window("recorded_at", "1 minute").alias("w"), "sample_idx")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.max(usable_abs).alias("max_abs"))
-        .select("series_id", F.col("w.start").alias("minute"), "sample_idx", "n_rows", "max_abs")
+        .groupBy("series_id", F.window("recorded_at", "1 minute").alias("w"), F.shiftright("sample_idx", 6).alias("block"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), seen.alias("seen"), F.max(usable_abs).alias("max_abs"))
+        .select("series_id", F.col("w.start").alias("minute"), "block", "n_rows", "seen", "max_abs")
     )
-    writer = per_position.writeStream.outputMode("update").foreachBatch(_write_per_batch(out, MINUTE_KEYS))
+    writer = per_block.writeStream.outputMode("update").foreachBatch(_write_per_batch(out, MINUTE_KEYS))
     return runner.start(writer, checkpoint, trigger)
 
 
 def read_minute_counts(spark: SparkSession, out: str) -> DataFrame:
-    positions = read_upserted(spark, out, MINUTE_KEYS)
-    return positions.groupBy("series_id", "minute").agg(
+    """Figures of each series and minute; rows without a position count as one position."""
+    blocks = read_upserted(spark, out, MINUTE_KEYS)
+    return blocks.groupBy("series_id", "minute").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_positions"),
+        F.sum(F.coalesce(F.bit_count("seen"), F.lit(1))).cast("long").alias("n_positions"),
         F.max("max_abs").alias("max_abs"),
     )
 
