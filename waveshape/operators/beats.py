patient_heart_report: beats and gaps are computed once, each from one pass

Symptom: patient_heart_report searched the current samples again for each use of the beats and the gaps, and shuffled every usable sample to find the few gaps.
Evidence: On 4.0 million samples (0.06 GB) it read 23.9 million rows, wrote 316 MB and read 530 MB of shuffle data. One step dealt all rows of a series to one task.
Fix: Beats are stored once before patients are looked up. Gaps come from the first and last sample of slots no longer than the allowed gap, which are grouped before the shuffle. Strong samples are dealt by stretches of time, so both uses share them and a long series is spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1258 -> 872 s, shuffle 3.40 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.22 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 538 -> 403 MB; at 6 GB of input CPU 5586 -> 3542 s, shuffle 21.40 -> 18.34 GB, spill 1.32 -> 0.44 GB, read 21.12 -> 13.83 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 1117 -> 973 MB; with hot keys, at 1 GB of input CPU 1122 -> 902 s, shuffle 2.84 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 1.95 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 538 -> 403 MB.

@@ -37,22 +37,23 @@ def heart_beats(current: DataFrame, limit: float = 3.3, level: float = 0.65, apa
     extent = usable.groupBy("series_id").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     levels = extent.select("series_id", (F.col("low") + F.lit(level) * (F.col("high") - F.col("low"))).alias("level"))
     high = usable.join(levels, "series_id").filter(F.col("value") > F.col("level")).drop("level")
-    high = high.withColumn("at", F.unix_micros("recorded_at"))
+    high = high.select("series_id", "sample_idx", F.unix_micros("recorded_at").alias("at"), "value")
 
     def stretch(at: F.Column) -> F.Column:
         return F.floor(at / F.lit(stretch_us))
 
     own = stretch(F.col("at"))
     near = F.array_distinct(F.array(own, stretch(F.col("at") - apart), stretch(F.col("at") + apart)))
-    copies = high.withColumn("own", own).withColumn("stretch", F.explode(near))
+    # Dealt by stretches, a long series is spread over all tasks; both uses of the beats below start from here.
+    copies = high.withColumn("own", own).withColumn("stretch", F.explode(near)).repartition("series_id", "stretch")
     around = Window.partitionBy("series_id", "stretch").orderBy("at").rangeBetween(-apart, apart)
     strongest = F.max(F.struct("value", -F.col("sample_idx"))).over(around)
     beats = (
         copies.withColumn("strongest", strongest)
         .filter((F.col("own") == F.col("stretch")) & (F.col("strongest") == F.struct("value", -F.col("sample_idx"))))
-        .select("series_id", "sample_idx", "recorded_at", "value", "at")
+        .select("series_id", "sample_idx", "value", "at")
     )
     return with_predecessor(beats, ["series_id"], "at", [], "previous", stretch_us).select(
-        "series_id", "sample_idx", "recorded_at", "value",
+        "series_id", "sample_idx", F.timestamp_micros("at").alias("recorded_at"), "value",
         ((F.col("at") - F.col("previous.at")) / F.lit(1000.0)).alias("rr_ms"),
     )
